@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fold(value: str | None) -> str | None:
@@ -17,7 +18,7 @@ def _fold(value: str | None) -> str | None:
     return " ".join(stripped.lower().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(_fold, na_action="ignore")
 

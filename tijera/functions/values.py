@@ -25,7 +25,7 @@ def identifier(text: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A real calendar date from YYYY-MM-DD text; null for 2023-02-30, 2020, 30/04/1985."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _try_cast(col: Column, type_name: str) -> Column:
