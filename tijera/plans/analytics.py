@@ -140,8 +140,10 @@ def salon_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
     half-open intervals that only touch do not overlap. The running sum is a window per
     salon and day, whose size is bounded by one day's bookings at one salon.
     """
-    a = distinct_appointments(read_table(spark, root, "cita").select("id_cita", "id_sede", "fecha_cita", "hora_inicio", "hora_fin"))
-    a = a.where(F.col("hora_fin") > F.col("hora_inicio"))
+    a = distinct_appointments(
+        read_table(spark, root, "cita").select("id_cita", "id_sede", "fecha_cita", "hora_inicio", "hora_fin"),
+        F.col("hora_fin") > F.col("hora_inicio"),
+    )
     events = a.select(
         "id_sede", "fecha_cita",
         F.explode(F.array(
@@ -372,7 +374,7 @@ def staff_cost_vs_revenue(spark: SparkSession, root: str, year: int = 2023) -> D
     staff = read_table(spark, root, "empleados").groupBy("id_sede").agg(
         F.count(F.lit(1)).alias("n_empleados"), F.sum("sueldo").alias("planilla_mensual")
     )
-    v = visits(spark, root).where(in_years(F.col("fecha_cita"), [year]))
+    v = visits(spark, root, in_years(F.col("fecha_cita"), [year]))
     revenue = v.groupBy("id_sede").agg(F.sum("total").alias("ingresos_anio"))
     out = sede.join(staff, "id_sede", "left").join(revenue, "id_sede", "left")
     zero = F.lit(0).cast("decimal(29,2)")

@@ -188,8 +188,10 @@ def overlapping_bookings_by_employee(spark: SparkSession, root: str) -> DataFram
     after a (in start, id order) and before a ends. Every overlapping pair has exactly
     one such ordering, so each appears once, and non-overlapping pairs are never formed.
     """
-    a = distinct_appointments(read_table(spark, root, "cita").select("id_cita", "id_emple", "fecha_cita", "hora_inicio", "hora_fin"))
-    a = a.where(F.col("hora_fin") > F.col("hora_inicio"))
+    a = distinct_appointments(
+        read_table(spark, root, "cita").select("id_cita", "id_emple", "fecha_cita", "hora_inicio", "hora_fin"),
+        F.col("hora_fin") > F.col("hora_inicio"),
+    )
     first = a.select(
         "id_emple", "fecha_cita", F.col("id_cita").alias("ia"), F.col("hora_inicio").alias("sa"),
         F.col("hora_fin").alias("ea"),

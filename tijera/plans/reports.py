@@ -103,7 +103,8 @@ def employee_monthly_revenue_of(v: DataFrame, empleados: DataFrame, year: int =
 
 def employee_monthly_revenue(spark: SparkSession, root: str, year: int = 2023) -> DataFrame:
     """Appointment revenue per employee, salon municipality and month of one year."""
-    return employee_monthly_revenue_of(visits(spark, root), read_table(spark, root, "empleados"), year)
+    v = visits(spark, root, in_years(F.col("fecha_cita"), [year]))
+    return employee_monthly_revenue_of(v, read_table(spark, root, "empleados"), year)
 
 
 EMPLOYEE_MONTHLY_REVENUE_SQL = f"""WITH {VISITS_SQL}
@@ -130,9 +131,8 @@ def customers_by_salon_visit_of(
 
 def customers_by_salon_visit(spark: SparkSession, root: str, sex: str = "M", ids: Sequence[int] = (1, 3)) -> DataFrame:
     """Customers of one sex who visited a salon whose id is listed and equals a service id."""
-    return customers_by_salon_visit_of(
-        visits(spark, root), read_table(spark, root, "clientes"), read_table(spark, root, "servicio"), sex, ids
-    )
+    v = visits(spark, root, F.col("id_sede").isin(list(ids)))
+    return customers_by_salon_visit_of(v, read_table(spark, root, "clientes"), read_table(spark, root, "servicio"), sex, ids)
 
 
 CUSTOMERS_BY_SALON_VISIT_SQL = f"""WITH {VISITS_SQL}
@@ -158,7 +158,7 @@ def peak_slot_by_salon_month_of(v: DataFrame, years: Sequence[int] = (2019, 2020
 
 def peak_slot_by_salon_month(spark: SparkSession, root: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
     """The busiest start time of each salon in each month of the chosen years."""
-    return peak_slot_by_salon_month_of(visits(spark, root), years)
+    return peak_slot_by_salon_month_of(visits(spark, root, in_years(F.col("fecha_cita"), years)), years)
 
 
 PEAK_SLOT_BY_SALON_MONTH_SQL = f"""WITH {VISITS_SQL},
@@ -208,7 +208,7 @@ def busiest_employee_by_month_of(v: DataFrame, year: int = 2019) -> DataFrame:
 
 def busiest_employee_by_month(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """The employee with the most visits in each month of one year (lowest id wins ties)."""
-    return busiest_employee_by_month_of(visits(spark, root), year)
+    return busiest_employee_by_month_of(visits(spark, root, in_years(F.col("fecha_cita"), [year])), year)
 
 
 BUSIEST_EMPLOYEE_BY_MONTH_SQL = f"""WITH {VISITS_SQL},
@@ -295,7 +295,8 @@ def top_earners_by_salon_month_of(v: DataFrame, empleados: DataFrame, year: int
 
 def top_earners_by_salon_month(spark: SparkSession, root: str, year: int = 2023, k: int = 1) -> DataFrame:
     """The k employees with most appointment revenue per salon and month of one year."""
-    return top_earners_by_salon_month_of(visits(spark, root), read_table(spark, root, "empleados"), year, k)
+    v = visits(spark, root, in_years(F.col("fecha_cita"), [year]))
+    return top_earners_by_salon_month_of(v, read_table(spark, root, "empleados"), year, k)
 
 
 TOP_EARNERS_BY_SALON_MONTH_SQL = f"""WITH {VISITS_SQL},
@@ -402,21 +403,21 @@ STANDING_REPORTS = (
 
 def standing_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the eight standing reports with its default parameters."""
+    if name == "employee_monthly_revenue":
+        return employee_monthly_revenue(spark, root)
+    if name == "customers_by_salon_visit":
+        return customers_by_salon_visit(spark, root)
+    if name == "peak_slot_by_salon_month":
+        return peak_slot_by_salon_month(spark, root)
+    if name == "busiest_employee_by_month":
+        return busiest_employee_by_month(spark, root)
     v = visits(spark, root)
     if name == "peak_slot_by_salon":
         return peak_slot_by_salon_of(v, read_table(spark, root, "sede_pelu"))
     if name == "customer_spend":
         return customer_spend_of(v, read_table(spark, root, "clientes"))
-    if name == "employee_monthly_revenue":
-        return employee_monthly_revenue_of(v, read_table(spark, root, "empleados"))
-    if name == "customers_by_salon_visit":
-        return customers_by_salon_visit_of(v, read_table(spark, root, "clientes"), read_table(spark, root, "servicio"))
-    if name == "peak_slot_by_salon_month":
-        return peak_slot_by_salon_month_of(v)
     if name == "longest_visit_per_customer":
         return longest_visit_per_customer_of(v)
-    if name == "busiest_employee_by_month":
-        return busiest_employee_by_month_of(v)
     if name == "municipality_coverage":
         return municipality_coverage_of(v, read_table(spark, root, "clientes"))
     raise ValueError(f"unknown report {name!r}")

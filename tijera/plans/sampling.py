@@ -44,8 +44,11 @@ def approx_distinct_customers_by_salon_month(spark: SparkSession, root: str, rsd
 
 def approx_visit_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of appointment length per salon (rank error 1/accuracy)."""
-    a = distinct_appointments(read_table(spark, root, "cita").select("id_cita", "id_sede", "hora_inicio", "hora_fin"))
-    d = a.where(F.col("hora_fin") > F.col("hora_inicio")).select("id_sede", (F.col("hora_fin") - F.col("hora_inicio")).alias("d"))
+    a = distinct_appointments(
+        read_table(spark, root, "cita").select("id_cita", "id_sede", "hora_inicio", "hora_fin"),
+        F.col("hora_fin") > F.col("hora_inicio"),
+    )
+    d = a.select("id_sede", (F.col("hora_fin") - F.col("hora_inicio")).alias("d"))
     out = d.groupBy("id_sede").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("d", [0.5, 0.9], accuracy).alias("q")
     )

@@ -31,23 +31,31 @@ VISITS_SQL = """visits AS (
 )"""
 
 
-def distinct_appointments(cita: DataFrame) -> DataFrame:
-    """One row per id_cita; copies are identical, so any copy is the appointment."""
+def distinct_appointments(cita: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per id_cita; copies are identical, so any copy is the appointment.
+
+    A row predicate `where` is applied before de-duplication: it gives the same rows
+    (copies agree on every column), but it reaches the Parquet scan and shrinks the
+    shuffle, which a filter above the de-duplicating aggregate cannot.
+    """
+    if where is not None:
+        cita = cita.where(where)
     return cita.dropDuplicates(["id_cita"])
 
 
-def visits_of(cita: DataFrame, sede: DataFrame, clientes: DataFrame) -> DataFrame:
-    appts = distinct_appointments(cita.select(*APPOINTMENT_COLUMNS))
+def visits_of(cita: DataFrame, sede: DataFrame, clientes: DataFrame, where: Column | None = None) -> DataFrame:
+    appts = distinct_appointments(cita.select(*APPOINTMENT_COLUMNS), where)
     with_salon = lookup(appts, sede, "id_sede", "comuna_pelu", "region_pelu")
     return lookup(with_salon, clientes, "id_cliente", "comuna_cliente", "sexo", "fecha_nacimiento")
 
 
-def visits(spark: SparkSession, root: str) -> DataFrame:
-    """Visits built from the operational tables under `root`."""
+def visits(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Visits built from the operational tables under `root`, optionally only those matching `where`."""
     return visits_of(
         read_table(spark, root, "cita"),
         read_table(spark, root, "sede_pelu"),
         read_table(spark, root, "clientes"),
+        where,
     )
 
 
