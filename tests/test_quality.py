@@ -153,3 +153,14 @@ def test_form_violations_planted(spark, tmp_root):
     write_table(spark, tmp_root, "ingreso_citas", rows)
     got = {(r.id_envio, r.columna, r.valor) for r in q.form_type_violations(spark, tmp_root).collect()}
     assert got == {(i + 2, c, v) for i, (c, v) in enumerate(faults)}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (q.duplicate_customer_identities, q.DUPLICATE_CUSTOMER_IDENTITIES_SQL),
+    (q.primary_key_audit, q.PRIMARY_KEY_AUDIT_SQL),
+    (q.form_type_violations, q.FORM_TYPE_VIOLATIONS_SQL),
+], ids=["duplicates", "primary_keys", "form_violations"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_audits_match_sql(spark, data_dir, compare, job, sql, scale):
+    root = f"{data_dir}/{scale}"
+    assert compare(job(spark, root), root, sql)

@@ -68,6 +68,16 @@ def duplicate_customer_identities(spark: SparkSession, root: str) -> DataFrame:
     return groups.select(rut.with_check(F.col("d")).alias("rut"), "ids", F.size("ids").cast("bigint").alias("n"))
 
 
+DUPLICATE_CUSTOMER_IDENTITIES_SQL = f"""WITH a AS (
+  SELECT id_cliente, regexp_extract(rut_cliente, '^([0-9]{{8}})-([0-9]|K|10)$', 1) AS d FROM clientes
+  WHERE regexp_full_match(coalesce(rut_cliente, ''), '([0-9]{{8}})-([0-9]|K|10)')),
+g AS (SELECT d, list(DISTINCT id_cliente ORDER BY id_cliente) AS ids FROM a GROUP BY d HAVING count(DISTINCT id_cliente) >= 2),
+r AS (SELECT *, ({" + ".join(f"CAST(substr(d, {i + 1}, 1) AS INTEGER) * {w}" for i, w in enumerate(rut.WEIGHTS))}) % 11 AS m FROM g)
+SELECT d || '-' || CASE WHEN m = 0 THEN '0' WHEN m = 1 THEN 'K' ELSE CAST(11 - m AS VARCHAR) END AS rut,
+       ids, CAST(len(ids) AS BIGINT) AS n
+FROM r"""
+
+
 # ---------------------------------------------------------------- keys
 
 
@@ -91,6 +101,15 @@ def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS tabla, [{', '.join(f'CAST({k} AS BIGINT)' for k in schemas.PRIMARY_KEYS[t])}] AS clave,
+       CAST(sum(n) AS BIGINT) AS filas, CAST(count(*) AS BIGINT) AS versiones
+FROM (SELECT {', '.join(schemas.columns(t))}, count(*) AS n FROM {t} GROUP BY ALL) v
+GROUP BY {', '.join(schemas.PRIMARY_KEYS[t])} HAVING sum(n) >= 2"""
+    for t in schemas.OPERATIONAL
+)
+
+
 def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Child values that name no parent row, for all seven foreign keys."""
     parts = []
@@ -159,6 +178,40 @@ def form_type_violations(spark: SparkSession, root: str, quarantine_root: str |
     return spark.read.parquet(target)
 
 
+def _failing_sql(v: str, kind: str) -> str:
+    """The same rule as forms.fails, in DuckDB SQL, for one typed value `v`."""
+    short = f"(regexp_full_match({v}, '[0-9]{{1,2}}:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
+    long = f"(regexp_full_match({v}, '[0-9]{{2}}:[0-5][0-9]:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
+    date = f"(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL)"
+    return {
+        forms.TEXT: f"{v} IS NULL",
+        forms.OPTIONAL_TEXT: "FALSE",
+        forms.SEX: f"({v} IS NULL OR length({v}) > 1)",
+        forms.DATE: f"({v} IS NULL OR NOT coalesce({date}, FALSE))",
+        forms.TIME: f"({v} IS NULL OR NOT coalesce({short} OR {long}, FALSE))",
+        forms.MONEY: f"({v} IS NULL OR NOT regexp_full_match({v}, '-?[0-9]+([.][0-9]{{1,2}})?'))",
+        forms.ID: f"({v} IS NULL OR NOT regexp_full_match({v}, '[0-9]+'))",
+        forms.OPTIONAL_ID: f"(coalesce({v}, '') <> '' AND NOT regexp_full_match({v}, '[0-9]+'))",
+    }[kind]
+
+
+def _form_violations_sql() -> str:
+    parts = []
+    for table, rules in forms.RULES.items():
+        for c, k in rules:
+            parts.append(f"SELECT '{table}' AS tabla, id_envio, '{c}' AS columna, {c} AS valor "
+                         f"FROM (SELECT DISTINCT * FROM {table}) WHERE {_failing_sql(c, k)}")
+    for form, rules in forms.CATALOGUE.items():
+        for c, k, _ in rules:
+            if k != forms.OPTIONAL_TEXT:
+                parts.append(f"SELECT 'ingreso_catalogo' AS tabla, id_envio, '{c}' AS columna, {c} AS valor "
+                             f"FROM (SELECT DISTINCT * FROM ingreso_catalogo) WHERE formulario = '{form}' AND {_failing_sql(c, k)}")
+    return "\nUNION ALL\n".join(parts)
+
+
+FORM_TYPE_VIOLATIONS_SQL = _form_violations_sql()
+
+
 # ---------------------------------------------------------------- appointments
 
 
