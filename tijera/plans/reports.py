@@ -43,10 +43,11 @@ def _top_k(df: DataFrame, group: Sequence[str], measure: str, tiebreak: str, k:
 # ---------------------------------------------------------------- peak_slot_by_salon
 
 
-def peak_slot_by_salon_of(v: DataFrame, sede: DataFrame) -> DataFrame:
-    counts = v.groupBy("id_sede", "hora_inicio").agg(F.count(F.lit(1)).alias("num_citas"))
-    best = _best(counts, ["id_sede"], "num_citas", "hora_inicio")
-    best = lookup(best, sede, "id_sede", "comuna_pelu")
+def peak_slot_by_salon_of(v: DataFrame) -> DataFrame:
+    # The salon's municipality rides along as a group key: it is fixed by id_sede, so no
+    # second join to the salon table is needed.
+    counts = v.groupBy("id_sede", "comuna_pelu", "hora_inicio").agg(F.count(F.lit(1)).alias("num_citas"))
+    best = _best(counts, ["id_sede", "comuna_pelu"], "num_citas", "hora_inicio")
     return best.select(
         "id_sede", hms(F.col("hora_inicio")).alias("horario_pick"), "comuna_pelu", "num_citas"
     ).orderBy("id_sede")
@@ -54,7 +55,7 @@ def peak_slot_by_salon_of(v: DataFrame, sede: DataFrame) -> DataFrame:
 
 def peak_slot_by_salon(spark: SparkSession, root: str) -> DataFrame:
     """For each salon, the start time with the most visits over all dates (earliest wins ties)."""
-    return peak_slot_by_salon_of(visits(spark, root), read_table(spark, root, "sede_pelu"))
+    return peak_slot_by_salon_of(visits(spark, root))
 
 
 PEAK_SLOT_BY_SALON_SQL = f"""WITH {VISITS_SQL},
@@ -69,17 +70,17 @@ FROM ranked WHERE rn = 1 ORDER BY id_sede"""
 # ---------------------------------------------------------------- customer_spend
 
 
-def customer_spend_of(v: DataFrame, clientes: DataFrame) -> DataFrame:
-    sums = v.groupBy("id_cliente", "comuna_pelu").agg(F.sum("total").alias("total_gasto"))
-    out = lookup(sums, clientes, "id_cliente", "comuna_cliente")
-    return out.select("id_cliente", "comuna_cliente", "comuna_pelu", "total_gasto").orderBy(
+def customer_spend_of(v: DataFrame) -> DataFrame:
+    # Visits already carry the customer's current municipality from clientes.
+    sums = v.groupBy("id_cliente", "comuna_cliente", "comuna_pelu").agg(F.sum("total").alias("total_gasto"))
+    return sums.select("id_cliente", "comuna_cliente", "comuna_pelu", "total_gasto").orderBy(
         F.col("total_gasto").desc()
     )
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
     """Total spend per customer and salon municipality, with the customer's municipality."""
-    return customer_spend_of(visits(spark, root), read_table(spark, root, "clientes"))
+    return customer_spend_of(visits(spark, root))
 
 
 CUSTOMER_SPEND_SQL = f"""WITH {VISITS_SQL}
@@ -255,10 +256,9 @@ FROM s FULL OUTER JOIN c ON s.comuna = c.comuna ORDER BY 1"""
 # ---------------------------------------------------------------- top_spenders_by_salon
 
 
-def top_spenders_by_salon_of(v: DataFrame, sede: DataFrame, clientes: DataFrame, k: int = 1) -> DataFrame:
-    sums = v.groupBy("id_sede", "id_cliente").agg(F.sum("total").alias("total_gasto"))
+def top_spenders_by_salon_of(v: DataFrame, k: int = 1) -> DataFrame:
+    sums = v.groupBy("id_sede", "comuna_pelu", "id_cliente", "comuna_cliente").agg(F.sum("total").alias("total_gasto"))
     top = _top_k(sums, ["id_sede"], "total_gasto", "id_cliente", k)
-    top = lookup(lookup(top, clientes, "id_cliente", "comuna_cliente"), sede, "id_sede", "comuna_pelu")
     return top.select("id_sede", "id_cliente", "comuna_cliente", "comuna_pelu", "total_gasto", "puesto").orderBy(
         "id_sede", "puesto"
     )
@@ -266,9 +266,7 @@ def top_spenders_by_salon_of(v: DataFrame, sede: DataFrame, clientes: DataFrame,
 
 def top_spenders_by_salon(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     """The k customers who spent most at each salon (lowest id wins ties)."""
-    return top_spenders_by_salon_of(
-        visits(spark, root), read_table(spark, root, "sede_pelu"), read_table(spark, root, "clientes"), k
-    )
+    return top_spenders_by_salon_of(visits(spark, root), k)
 
 
 TOP_SPENDERS_BY_SALON_SQL = f"""WITH {VISITS_SQL},
@@ -401,24 +399,27 @@ STANDING_REPORTS = (
 )
 
 
-def standing_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the eight standing reports with its default parameters."""
+def standing_report(spark: SparkSession, root: str, name: str, v: DataFrame | None = None) -> DataFrame:
+    """One of the eight standing reports with its default parameters.
+
+    `v` may be visits already materialised by the caller; otherwise they are built from
+    the tables under `root`. Year and salon filters apply to `v` directly.
+    """
+    v = visits(spark, root) if v is None else v
+    if name == "peak_slot_by_salon":
+        return peak_slot_by_salon_of(v)
+    if name == "customer_spend":
+        return customer_spend_of(v)
     if name == "employee_monthly_revenue":
-        return employee_monthly_revenue(spark, root)
+        return employee_monthly_revenue_of(v, read_table(spark, root, "empleados"))
     if name == "customers_by_salon_visit":
-        return customers_by_salon_visit(spark, root)
+        return customers_by_salon_visit_of(v, read_table(spark, root, "clientes"), read_table(spark, root, "servicio"))
     if name == "peak_slot_by_salon_month":
-        return peak_slot_by_salon_month(spark, root)
-    if name == "busiest_employee_by_month":
-        return busiest_employee_by_month(spark, root)
-    v = visits(spark, root)
-    if name == "peak_slot_by_salon":
-        return peak_slot_by_salon_of(v, read_table(spark, root, "sede_pelu"))
-    if name == "customer_spend":
-        return customer_spend_of(v, read_table(spark, root, "clientes"))
+        return peak_slot_by_salon_month_of(v)
     if name == "longest_visit_per_customer":
         return longest_visit_per_customer_of(v)
+    if name == "busiest_employee_by_month":
+        return busiest_employee_by_month_of(v)
     if name == "municipality_coverage":
         return municipality_coverage_of(v, read_table(spark, root, "clientes"))
     raise ValueError(f"unknown report {name!r}")
-

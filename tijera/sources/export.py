@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tijera.plans.reports import STANDING_REPORTS, standing_report
+from tijera.plans.visits import visits
 from tijera.sources.tables import scratch_root
 
 # RFC 4180 quoting: a quote inside a field is written twice, so other tools read it back.
@@ -27,14 +29,19 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 def export_reports_to(spark: SparkSession, root: str, out_root: str, fmt: str = "csv") -> DataFrame:
     """Run the eight standing reports and write each as its own dataset named after it.
 
-    Returns one row per report with the number of rows written, counted from the
-    written dataset itself.
+    Visits are built once and written to a scratch folder, partitioned by year, so
+    the eight reports share one de-duplication and the year-bound reports read only their
+    year's folder. Returns one row per report with the number of rows written, counted
+    from the written dataset itself.
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unknown format {fmt!r}")
+    shared = f"{scratch_root(spark, 'visits')}/visitas.parquet"
+    visits(spark, root).withColumn("_anio", F.year("fecha_cita")).write.mode("overwrite").partitionBy("_anio").parquet(shared)
+    v = spark.read.parquet(shared).drop("_anio")
     counts = []
     for name in STANDING_REPORTS:
-        df = standing_report(spark, root, name)
+        df = standing_report(spark, root, name, v)
         path = f"{out_root.rstrip('/')}/{name}"
         if fmt == "csv":
             write_csv(df, path)
