@@ -21,6 +21,8 @@ CASES = [
     (a.product_consumption_by_salon, a.PRODUCT_CONSUMPTION_BY_SALON_SQL),
     (a.customer_lifetime_summary, a.CUSTOMER_LIFETIME_SUMMARY_SQL),
     (a.customer_revisit_interval, a.CUSTOMER_REVISIT_INTERVAL_SQL),
+    (a.employee_home_salon_share, a.EMPLOYEE_HOME_SALON_SHARE_SQL),
+    (a.salon_new_customer_share, a.SALON_NEW_CUSTOMER_SHARE_SQL),
 ]
 
 

@@ -493,3 +493,56 @@ g AS (SELECT id_cliente, fecha_cita,
 SELECT id_cliente, CAST(count(*) AS BIGINT) AS fechas, CAST(avg(gap) AS DOUBLE) AS dias_promedio,
        CAST(max(gap) AS INTEGER) AS dias_max
 FROM g GROUP BY 1 HAVING count(*) >= 2"""
+
+
+# ---------------------------------------------------------------- staff mobility and new customers
+
+
+def employee_home_salon_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per employee and month: visits served, how many at the employee's home salon, and the share.
+
+    Staff are booked across the chain, so this shows who works away from home and how much.
+    Only employees present in empleados count; the home salon is empleados.id_sede as stored now.
+    """
+    v = visits(spark, root)
+    staff = read_table(spark, root, "empleados").select("id_emple", F.col("id_sede").alias("sede_propia"))
+    served = v.join(small(staff), "id_emple")
+    out = served.groupBy("id_emple", year_of(F.col("fecha_cita")).alias("anio"), month_of(F.col("fecha_cita")).alias("mes")).agg(
+        F.count(F.lit(1)).alias("num_citas"),
+        F.sum((F.col("id_sede") == F.col("sede_propia")).cast("bigint")).alias("citas_en_sede_propia"),
+    )
+    return out.withColumn("proporcion_propia", (F.col("citas_en_sede_propia") / F.col("num_citas")).cast("double"))
+
+
+EMPLOYEE_HOME_SALON_SHARE_SQL = f"""WITH {VISITS_SQL}
+SELECT v.id_emple, CAST(year(v.fecha_cita) AS INTEGER) AS anio, CAST(month(v.fecha_cita) AS INTEGER) AS mes,
+       CAST(count(*) AS BIGINT) AS num_citas,
+       CAST(sum(CASE WHEN v.id_sede = e.id_sede THEN 1 ELSE 0 END) AS BIGINT) AS citas_en_sede_propia,
+       CAST(sum(CASE WHEN v.id_sede = e.id_sede THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS proporcion_propia
+FROM visits v JOIN empleados e ON e.id_emple = v.id_emple GROUP BY ALL"""
+
+
+def salon_new_customer_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per salon and month: visits, visits made on the customer's first day at the chain, and the share.
+
+    A customer's first day is their earliest visit date anywhere in the chain; every visit
+    on that day counts as new. The first days are one aggregate per customer, joined back
+    by customer (a skewed key: adaptive execution splits the walk-in account's partition).
+    """
+    v = visits(spark, root)
+    first = v.groupBy("id_cliente").agg(F.min("fecha_cita").alias("primera"))
+    marked = v.join(small(first), "id_cliente")
+    out = marked.groupBy("id_sede", year_of(F.col("fecha_cita")).alias("anio"), month_of(F.col("fecha_cita")).alias("mes")).agg(
+        F.count(F.lit(1)).alias("num_citas"),
+        F.sum((F.col("fecha_cita") == F.col("primera")).cast("bigint")).alias("citas_primera_vez"),
+    )
+    return out.withColumn("proporcion_nuevos", (F.col("citas_primera_vez") / F.col("num_citas")).cast("double"))
+
+
+SALON_NEW_CUSTOMER_SHARE_SQL = f"""WITH {VISITS_SQL},
+f AS (SELECT id_cliente, min(fecha_cita) AS primera FROM visits GROUP BY 1)
+SELECT v.id_sede, CAST(year(v.fecha_cita) AS INTEGER) AS anio, CAST(month(v.fecha_cita) AS INTEGER) AS mes,
+       CAST(count(*) AS BIGINT) AS num_citas,
+       CAST(sum(CASE WHEN v.fecha_cita = f.primera THEN 1 ELSE 0 END) AS BIGINT) AS citas_primera_vez,
+       CAST(sum(CASE WHEN v.fecha_cita = f.primera THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS proporcion_nuevos
+FROM visits v JOIN f USING (id_cliente) GROUP BY ALL"""
