@@ -136,9 +136,12 @@ FROM a GROUP BY ALL"""
 def salon_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
     """Per salon and day, the most appointments running at once and when that first happens.
 
-    A sweep over start (+1) and end (-1) events; at equal instants ends come first, so
-    half-open intervals that only touch do not overlap. The running sum is a window per
-    salon and day, whose size is bounded by one day's bookings at one salon.
+    A sweep over instants: each appointment adds one at its start and removes one at its
+    end. Events are first counted per (salon, day, instant), so the window that runs the
+    cumulative sum sees at most one row per second of the day however busy a salon is.
+    At an instant, ends apply before starts (half-open intervals that only touch do not
+    overlap), so the number running just after an instant is the cumulative sum through
+    it, and the peak is always reached at some start.
     """
     a = distinct_appointments(
         read_table(spark, root, "cita").select("id_cita", "id_sede", "fecha_cita", "hora_inicio", "hora_fin"),
@@ -151,8 +154,9 @@ def salon_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
             F.struct(F.col("hora_fin").alias("t"), F.lit(-1).alias("d")),
         )).alias("e"),
     ).select("id_sede", "fecha_cita", "e.t", "e.d")
-    w = Window.partitionBy("id_sede", "fecha_cita").orderBy("t", "d").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.withColumn("n", F.sum("d").over(w))
+    per_instant = events.groupBy("id_sede", "fecha_cita", "t").agg(F.sum("d").alias("delta"))
+    w = Window.partitionBy("id_sede", "fecha_cita").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_instant.withColumn("n", F.sum("delta").over(w))
     best = running.groupBy("id_sede", "fecha_cita").agg(F.max(F.struct(F.col("n"), (-F.col("t")).alias("nt"))).alias("b"))
     return best.select(
         "id_sede", "fecha_cita", F.col("b.n").cast("bigint").alias("simultaneas"),
