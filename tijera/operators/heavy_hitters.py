@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tijera.sources.tables import checkpoint_base
+
 
 def misra_gries(df: DataFrame, item: str, error: float) -> DataFrame:
     """(item, estimate, total): summed partition summaries; `total` is the number of rows.
@@ -43,7 +45,10 @@ def misra_gries(df: DataFrame, item: str, error: float) -> DataFrame:
             "rows": pd.Series([0] * len(items) + [rows], dtype="int64"),
         })
 
-    summaries = df.select(item).mapInPandas(summarise, f"{item} {dtype}, estimate bigint, rows bigint")
-    total = summaries.agg(F.sum("rows").alias("total"))
+    # Summaries hold at most `counters` + 1 rows per partition; materialise them once so the
+    # total and the merge read the same pass over the data.
+    checkpoint_base(df.sparkSession)
+    summaries = df.select(item).mapInPandas(summarise, f"{item} {dtype}, estimate bigint, rows bigint").checkpoint()
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
     merged = summaries.where(F.col(item).isNotNull()).groupBy(item).agg(F.sum("estimate").alias("estimate"))
-    return merged.crossJoin(F.broadcast(total))
+    return merged.withColumn("total", F.lit(int(total)).cast("bigint"))

@@ -20,12 +20,8 @@ from tijera.sources.tables import checkpoint_base
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def assign_keys(df: DataFrame, order: Sequence[str], start, key: str, partitions: int | None = None) -> DataFrame:
-    """Add `key`: start, start + 1, ... in `order`, with no gaps or repeats.
-
-    `start` is an int or a one-row, one-column DataFrame holding it (so a start computed
-    from a table's largest key never leaves the cluster).
-    """
+def assign_keys(df: DataFrame, order: Sequence[str], start: int, key: str, partitions: int | None = None) -> DataFrame:
+    """Add `key`: start, start + 1, ... in `order`, with no gaps or repeats."""
     spark = df.sparkSession
     checkpoint_base(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,17 +32,18 @@ def assign_keys(df: DataFrame, order: Sequence[str], start, key: str, partitions
     )
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the batch: a bounded table, safe to broadcast.
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    if isinstance(start, DataFrame):
-        start_df = start.select(F.col(start.columns[0]).cast("bigint").alias("_start"))
-    else:
-        start_df = spark.range(1).select(F.lit(int(start)).cast("bigint").alias("_start"))
-    offsets = offsets.crossJoin(start_df)
     keyed = placed.join(F.broadcast(offsets), "_part")
-    keyed = keyed.withColumn(key, (F.col("_start") + F.col("_offset") + F.col("_pos")).cast("bigint"))
-    return keyed.drop("_mid", "_part", "_pos", "_offset", "_start")
-
-
-def next_key(table: DataFrame, key: str) -> DataFrame:
-    """One row, one column: the table's largest key plus one, or 1 when it is empty."""
-    return table.agg((F.coalesce(F.max(key), F.lit(0)) + 1).cast("bigint").alias("start"))
+    keyed = keyed.withColumn(key, (F.lit(int(start)) + F.col("_offset") + F.col("_pos")).cast("bigint"))
+    return keyed.drop("_mid", "_part", "_pos", "_offset")
+
+
+def next_key(*tables: DataFrame, key: str) -> int:
+    """The largest `key` in the tables plus one, or 1 when they are empty (one scalar to the driver)."""
+    best = 0
+    for table in tables:
+        value = table.agg(F.max(key)).first()[0]
+        if value is not None:
+            best = max(best, int(value))
+    return best + 1

@@ -62,10 +62,11 @@ def lapsed_customers(spark: SparkSession, root: str, dias: int = 365, fecha_ref:
     """Customers whose last visit lies more than `dias` days before the reference date."""
     v = visits(spark, root)
     if fecha_ref is None:
-        ref = v.agg(F.max("fecha_cita").alias("fecha_ref"))
-    else:
-        ref = spark.range(1).select(F.lit(fecha_ref).cast("date").alias("fecha_ref"))
-    upto = v.crossJoin(F.broadcast(ref)).where(F.col("fecha_cita") <= F.col("fecha_ref"))
+        fecha_ref = v.agg(F.max("fecha_cita")).first()[0]
+    if fecha_ref is None:
+        return spark.createDataFrame([], "id_cliente bigint, ultima_visita date, dias_sin_visita int, gasto_total decimal(29,2)")
+    ref = F.lit(fecha_ref).cast("date")
+    upto = v.where(F.col("fecha_cita") <= ref).withColumn("fecha_ref", ref)
     per = upto.groupBy("id_cliente", "fecha_ref").agg(
         F.max("fecha_cita").alias("ultima_visita"), F.sum("total").alias("gasto_total")
     )

@@ -33,7 +33,7 @@ def _flag_known(df: DataFrame, typed_col: Column, parent: DataFrame, parent_key:
 def _number_and_append(
     accepted: DataFrame, existing: DataFrame, key: str, target_root: str, table: str, typed_cols: dict[str, Column]
 ) -> DataFrame:
-    keyed = assign_keys(accepted, ORDER, next_key(existing, key), key)
+    keyed = assign_keys(accepted, ORDER, next_key(existing, key=key), key)
     rows = keyed.select(F.col(key), *[c.alias(n) for n, c in typed_cols.items()])
     append_table(rows, target_root, table)
     return keyed
@@ -67,15 +67,14 @@ def ingest_employees_into(spark: SparkSession, root: str, target_root: str) -> D
     subs = forms.distinct_submissions(read_table(spark, root, "ingreso_empleados"))
     blank = F.col("id_sede").isNull() | (F.col("id_sede") == "")
     subs = _flag_known(subs, forms.typed(F.col("id_sede"), forms.ID), sede, "id_sede", "_sede_ok")
-    highest = sede.agg(F.max("id_sede").alias("_highest"))
-    subs = subs.crossJoin(F.broadcast(highest))
+    highest = sede.agg(F.max("id_sede")).first()[0]
     checks = [
         (c, forms.fails(F.col(c), k) if c != "id_sede" else ~(blank | F.col("_sede_ok")))
         for c, k in rules
     ]
     subs = subs.withColumn("columnas_error", F.array_compact(F.array(*[F.when(bad, F.lit(c)) for c, bad in checks])))
     subs = subs.withColumn(
-        "_id_sede", F.when(blank, F.col("_highest")).otherwise(forms.typed(F.col("id_sede"), forms.ID))
+        "_id_sede", F.when(blank, F.lit(highest).cast("bigint")).otherwise(forms.typed(F.col("id_sede"), forms.ID))
     )
     accepted = subs.where(F.size("columnas_error") == 0)
     typed = {c: forms.typed(F.col(c), k) for c, k in rules if c != "id_sede"}
@@ -186,7 +185,7 @@ def ingest_salons(spark: SparkSession, root: str) -> DataFrame:
 def assign_customer_keys(spark: SparkSession, root: str) -> DataFrame:
     """New customer keys for every distinct submission, valid or not, after clientes' largest key."""
     subs = forms.distinct_submissions(read_table(spark, root, "ingreso_clientes")).select(*ORDER)
-    keyed = assign_keys(subs, ORDER, next_key(read_table(spark, root, "clientes"), "id_cliente"), "nueva_clave")
+    keyed = assign_keys(subs, ORDER, next_key(read_table(spark, root, "clientes"), key="id_cliente"), "nueva_clave")
     return keyed.select("id_envio", "nueva_clave")
 
 
