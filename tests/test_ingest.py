@@ -143,6 +143,7 @@ def test_ingest_catalogue_brute_force(spark, data_dir, tmp_root, scale, form, ta
 
 
 def test_assign_keys_independent_of_partitioning(spark):
+    # Made-up submissions, three per second, to exercise ties on the time stamp.
     df = spark.range(0, 5000).selectExpr("id AS id_envio", "timestamp_seconds(5000 - id DIV 3) AS enviado_en")
     a = {r.id_envio: r.k for r in assign_keys(df, ["enviado_en", "id_envio"], 10, "k", partitions=7).collect()}
     b = {r.id_envio: r.k for r in assign_keys(df.repartition(3), ["enviado_en", "id_envio"], 10, "k", partitions=2).collect()}
@@ -154,6 +155,7 @@ def test_assign_keys_independent_of_partitioning(spark):
 
 def test_assign_keys_empty_target_starts_at_one(spark, tmp_root):
     from tests.helpers import write_table
+    # Made-up submissions into an empty customer table.
     write_table(spark, tmp_root, "ingreso_clientes", [
         dict(id_envio=5, enviado_en=dt.datetime(2024, 6, 2)), dict(id_envio=3, enviado_en=dt.datetime(2024, 6, 1))])
     got = {r.id_envio: r.nueva_clave for r in ingest.assign_customer_keys(spark, tmp_root).collect()}

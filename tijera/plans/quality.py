@@ -14,7 +14,7 @@ from tijera import schemas
 from tijera.functions import rut
 from tijera.functions.text import fold
 from tijera.operators.components import min_label_components
-from tijera.operators.joins import drop_known
+from tijera.operators.joins import drop_known, small
 from tijera.operators.scans import max_of_earlier
 from tijera.plans import forms
 from tijera.plans.visits import APPOINTMENT_COLUMNS, distinct_appointments
@@ -82,15 +82,19 @@ FROM r"""
 
 
 def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Key values held by more than one row, with the number of distinct versions."""
+    """Key values held by more than one row, with the number of distinct versions.
+
+    Rows per key are counted first (only the key columns are shuffled, combined map-side);
+    full rows are then grouped only for the keys that repeat, which are a small share.
+    """
     parts = []
     for table in schemas.OPERATIONAL:
         df = read_table(spark, root, table)
         key = list(schemas.PRIMARY_KEYS[table])
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_key = versions.groupBy(*key).agg(
-            F.sum("_n").cast("bigint").alias("filas"), F.count(F.lit(1)).cast("bigint").alias("versiones")
-        ).where(F.col("filas") >= 2)
+        repeated = df.groupBy(*key).agg(F.count(F.lit(1)).cast("bigint").alias("filas")).where(F.col("filas") >= 2)
+        rows = df.join(small(repeated.select(*key)), key, "left_semi")
+        versions = rows.distinct().groupBy(*key).agg(F.count(F.lit(1)).cast("bigint").alias("versiones"))
+        per_key = repeated.join(versions, key)
         parts.append(per_key.select(
             F.lit(table).alias("tabla"), F.array(*[F.col(k).cast("bigint") for k in key]).alias("clave"),
             "filas", "versiones",
