@@ -124,3 +124,17 @@ def test_warehouse_sql_with_parameters(spark, sf001):
     got = w.warehouse_sql(spark, sf001)
     assert got.count() > 0
     assert set(r.anio for r in got.collect()) == {2023}
+
+
+def test_reports_over_the_warehouse_equal_reports_over_sources(spark, sf001, tmp_root):
+    wh = os.path.join(tmp_root, "wh")
+    w.incremental_load(spark, sf001, wh)
+    for name in reports.STANDING_REPORTS:
+        assert rows_of(reports.warehouse_report(spark, wh, name)) == rows_of(reports.standing_report(spark, sf001, name))
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_root):
+    from tijera.__main__ import main
+    out = os.path.join(tmp_root, "cli")
+    main(["busiest_employee_by_month", sf001, out, "--param", "year=2020"])
+    assert rows_of(spark.read.parquet(out)) == rows_of(reports.busiest_employee_by_month(spark, sf001, year=2020))

@@ -399,21 +399,29 @@ STANDING_REPORTS = (
 )
 
 
-def standing_report(spark: SparkSession, root: str, name: str, v: DataFrame | None = None) -> DataFrame:
+def standing_report(
+    spark: SparkSession, root: str, name: str, v: DataFrame | None = None, dims: dict[str, str] | None = None
+) -> DataFrame:
     """One of the eight standing reports with its default parameters.
 
     `v` may be visits already materialised by the caller; otherwise they are built from
-    the tables under `root`. Year and salon filters apply to `v` directly.
+    the tables under `root`. `dims` renames the customer, staff and service tables, so the
+    same reports run over a warehouse's dimensions. Year and salon filters apply to `v`.
     """
+    dims = dims or {}
+
+    def table(t: str) -> DataFrame:
+        return read_table(spark, root, dims.get(t, t))
+
     v = visits(spark, root) if v is None else v
     if name == "peak_slot_by_salon":
         return peak_slot_by_salon_of(v)
     if name == "customer_spend":
         return customer_spend_of(v)
     if name == "employee_monthly_revenue":
-        return employee_monthly_revenue_of(v, read_table(spark, root, "empleados"))
+        return employee_monthly_revenue_of(v, table("empleados"))
     if name == "customers_by_salon_visit":
-        return customers_by_salon_visit_of(v, read_table(spark, root, "clientes"), read_table(spark, root, "servicio"))
+        return customers_by_salon_visit_of(v, table("clientes"), table("servicio"))
     if name == "peak_slot_by_salon_month":
         return peak_slot_by_salon_month_of(v)
     if name == "longest_visit_per_customer":
@@ -421,5 +429,19 @@ def standing_report(spark: SparkSession, root: str, name: str, v: DataFrame | No
     if name == "busiest_employee_by_month":
         return busiest_employee_by_month_of(v)
     if name == "municipality_coverage":
-        return municipality_coverage_of(v, read_table(spark, root, "clientes"))
+        return municipality_coverage_of(v, table("clientes"))
     raise ValueError(f"unknown report {name!r}")
+
+
+WAREHOUSE_DIMENSIONS = {"clientes": "dimclientes", "empleados": "dimempleados", "servicio": "dimservicios"}
+
+
+def warehouse_report(spark: SparkSession, wh_root: str, name: str) -> DataFrame:
+    """A standing report over a loaded warehouse: the fact table holds the visits.
+
+    The fact carries each visit's municipalities as they were when it was loaded, and the
+    dimensions keep customers as first loaded, so after a customer moves these answers
+    can differ from the same report over the operational tables.
+    """
+    fact = read_table(spark, wh_root, "factcitas")
+    return standing_report(spark, wh_root, name, fact, WAREHOUSE_DIMENSIONS)
