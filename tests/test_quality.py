@@ -164,3 +164,21 @@ def test_form_violations_planted(spark, tmp_root):
 def test_more_audits_match_sql(spark, data_dir, compare, job, sql, scale):
     root = f"{data_dir}/{scale}"
     assert compare(job(spark, root), root, sql)
+
+
+def test_schema_check_treats_missing_tables_as_empty(spark, tmp_root):
+    # Made-up salons; every other table is missing from the folder.
+    write_table(spark, tmp_root, "sede_pelu", [dict(id_sede=1, nombre_pelu="A", direccion_pelu=None, comuna_pelu="B")])
+    got = {(r.tabla, r.columna): (r.requerida, r.filas, r.nulos) for r in q.operational_schema_check(spark, tmp_root).collect()}
+    assert got[("sede_pelu", "direccion_pelu")] == (True, 1, 1)
+    assert got[("sede_pelu", "region_pelu")] == (False, 1, 1)
+    assert got[("cita", "id_cita")] == (True, 0, 0)
+    assert got[("cita_detalle", "cantidad")] == (False, 0, 0)
+    assert len(got) == sum(len(v) for v in [
+        ["id_cliente", "nombre_cliente", "apellido_cliente", "direccion_cliente", "comuna_cliente", "region_cliente",
+         "sexo", "fecha_nacimiento", "rut_cliente"], ["id_prod", "nombre_prod", "precio_prod"],
+        ["id_sede", "nombre_pelu", "direccion_pelu", "comuna_pelu", "region_pelu"], ["id_serv", "tipo_serv", "precio_serv"],
+        ["id_emple", "nombre_emple", "direccion_emplea", "comuna_emple", "region_emplea", "apellido_emple", "rut_emplea",
+         "cargo", "sueldo", "id_sede"],
+        ["id_cita", "id_sede", "id_emple", "id_cliente", "hora_inicio", "hora_fin", "fecha_cita", "total"],
+        ["id_cita", "id_serv", "id_prod", "cantidad"]])
