@@ -10,25 +10,45 @@ whatever the chunk boundaries are.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tijera.operators.joins import small
 
 
-def chunk_of(df: DataFrame, order: str, chunks: int) -> F.Column:
-    """Chunk number of each row: how many quantile boundaries lie at or below `order`."""
+def with_chunks(df: DataFrame, order: str, chunks: int, sample: DataFrame, out: str = "_chunk") -> DataFrame:
+    """Add `out`: the chunk of each row, cut at approximate quantiles of `sample[order]`.
+
+    The lookup is a binary search over the cut points (Spark ML's Bucketizer, in the JVM),
+    so thousands of chunks cost O(log chunks) per row.
+    """
     probs = [i / chunks for i in range(1, chunks)]
-    bounds = sorted(set(df.approxQuantile(order, probs, 0.001))) if chunks > 1 else []
+    bounds = sorted(set(sample.approxQuantile(order, probs, 1.0 / (4 * chunks)))) if chunks > 1 else []
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b).cast("double") for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= F.col(order).cast("double"))).cast("int")
+        return df.withColumn(out, F.lit(0))
+    splits = [-float("inf")] + [float(b) for b in bounds] + [float("inf")]
+    keyed = df.withColumn("_order_d", F.col(order).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol=out).transform(keyed)
+    return bucketed.withColumn(out, F.col(out).cast("int")).drop("_order_d")
+
+
+def default_chunks(df: DataFrame) -> int:
+    """Enough chunks that a group holding a third of the rows still spreads over the cluster."""
+    return max(64, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
 
+def max_of_earlier(
+    df: DataFrame, group: str, order: str, value: str, out: str, chunks: int | None = None,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Add `out`: the largest `value` among rows of the same `group` with a smaller `order`.
 
-def max_of_earlier(df: DataFrame, group: str, order: str, value: str, out: str, chunks: int = 64) -> DataFrame:
-    """Add `out`: the largest `value` among rows of the same `group` with a smaller `order`."""
-    with_chunk = df.withColumn("_chunk", chunk_of(df, order, chunks))
+    Chunk boundaries only balance the work (any boundaries give the exact answer), so they
+    may come from a cheaper frame `sample` holding the same `order` column.
+    """
+    chunks = chunks or default_chunks(df)
+    with_chunk = with_chunks(df, order, chunks, sample if sample is not None else df)
     inner = Window.partitionBy(group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     with_inner = with_chunk.withColumn("_inner", F.max(value).over(inner))
     per_chunk = with_chunk.groupBy(group, "_chunk").agg(F.max(value).alias("_cmax"))

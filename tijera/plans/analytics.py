@@ -404,8 +404,13 @@ FROM sede_pelu s LEFT JOIN e ON e.id_sede = s.id_sede LEFT JOIN r ON r.id_sede =
 
 
 def distinct_lines(detalle: DataFrame) -> DataFrame:
-    """Distinct (id_cita, id_serv, id_prod) triples with their largest non-null quantity."""
-    return detalle.groupBy("id_cita", "id_serv", "id_prod").agg(F.max("cantidad").alias("cantidad"))
+    """Distinct (id_cita, id_serv, id_prod) triples with their largest non-null quantity.
+
+    Lines are hash-partitioned by appointment alone, which also satisfies the grouping by
+    the whole triple; the result is then already placed for joining visits on id_cita
+    (visits are partitioned by id_cita by their own de-duplication).
+    """
+    return detalle.repartition("id_cita").groupBy("id_cita", "id_serv", "id_prod").agg(F.max("cantidad").alias("cantidad"))
 
 
 LINES_SQL = """lines AS (SELECT id_cita, id_serv, id_prod, max(cantidad) AS cantidad FROM cita_detalle GROUP BY ALL)"""
@@ -416,9 +421,15 @@ def service_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
     v = visits(spark, root).select("id_cita", "fecha_cita")
     servicio = read_table(spark, root, "servicio")
     lines = keep_known(distinct_lines(read_table(spark, root, "cita_detalle")), servicio, "id_serv").join(v, "id_cita")
-    out = lines.groupBy("id_serv", year_of(F.col("fecha_cita")).alias("anio"), month_of(F.col("fecha_cita")).alias("mes")).agg(
-        F.count_distinct("id_cita").alias("citas"), F.count(F.lit(1)).alias("lineas"),
-        F.coalesce(F.sum("cantidad"), F.lit(0)).cast("bigint").alias("unidades"),
+    # Two plain aggregations instead of a distinct count beside other aggregates (which
+    # Spark plans with an Expand): first per visit and service, then per service and month.
+    per_visit = lines.groupBy("id_serv", "id_cita", year_of(F.col("fecha_cita")).alias("anio"),
+                              month_of(F.col("fecha_cita")).alias("mes")).agg(
+        F.count(F.lit(1)).alias("lineas"), F.sum("cantidad").alias("unidades")
+    )
+    out = per_visit.groupBy("id_serv", "anio", "mes").agg(
+        F.count(F.lit(1)).alias("citas"), F.sum("lineas").alias("lineas"),
+        F.coalesce(F.sum("unidades"), F.lit(0)).cast("bigint").alias("unidades"),
     )
     return lookup(out, servicio, "id_serv", "tipo_serv").select(
         "id_serv", "tipo_serv", "anio", "mes", "citas", "lineas", "unidades"

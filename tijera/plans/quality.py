@@ -234,14 +234,14 @@ DEDUPLICATE_APPOINTMENTS_SQL = """SELECT id_cita, id_sede, id_emple, id_cliente,
        CAST(count(*) AS BIGINT) AS copias
 FROM cita GROUP BY ALL"""
 
-BUCKET_SECONDS = 900
+BUCKET_SECONDS = 3600
 
 
 def overlapping_bookings_by_employee(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of the same employee's appointments on one day whose times overlap.
 
     A bucketed interval join: each appointment a is matched only with appointments b
-    that start inside a's quarter-hour buckets, and the pair is kept when b starts
+    that start inside the hours a covers, and the pair is kept when b starts
     after a (in start, id order) and before a ends. Every overlapping pair has exactly
     one such ordering, so each appears once, and non-overlapping pairs are never formed.
     """
@@ -278,9 +278,10 @@ FROM a x JOIN a y ON x.id_emple = y.id_emple AND x.fecha_cita = y.fecha_cita AND
 
 def late_entered_appointments(spark: SparkSession, root: str, dias: int = 30) -> DataFrame:
     """Appointments dated more than `dias` days before a salon's earlier-keyed appointments."""
-    a = distinct_appointments(read_table(spark, root, "cita").select("id_cita", "id_sede", "fecha_cita"))
+    cita = read_table(spark, root, "cita")
+    a = distinct_appointments(cita.select("id_cita", "id_sede", "fecha_cita"))
     a = a.withColumn("_day", F.datediff("fecha_cita", F.lit("1970-01-01").cast("date")))
-    scanned = max_of_earlier(a, "id_sede", "id_cita", "_day", "_prev")
+    scanned = max_of_earlier(a, "id_sede", "id_cita", "_day", "_prev", sample=cita.select("id_cita"))
     out = scanned.where(F.col("_prev").isNotNull() & (F.col("_prev") - F.col("_day") > int(dias)))
     return out.select(
         "id_cita", "id_sede", "fecha_cita",

@@ -68,7 +68,8 @@ def approx_top_customers(spark: SparkSession, root: str, phi: float = 0.001, err
     return keep.select("id_cliente", F.col("estimate").cast("double").alias("citas_estimadas"))
 
 
-BUCKET_BITS = 10
+# Rows per hash bucket aimed for: a salon of n appointments gets about n / 256 buckets.
+ROWS_PER_BUCKET = 256
 _HASH_BITS = 62
 
 
@@ -77,17 +78,20 @@ def stratified_appointment_sample(spark: SparkSession, root: str, fraction: floa
 
     Each appointment gets a uniform hash of (seed, id_cita); a salon's sample is its
     ceil(fraction x n) smallest hashes. To avoid ranking a whole busy salon in one task,
-    hashes are bucketed: a histogram per salon (at most 1,024 rows each) locates the
-    bucket where the sample size is reached, rows below it are taken whole and only
-    that boundary bucket is ranked.
+    hashes are bucketed by their top bits, with more bits for bigger salons (about
+    ROWS_PER_BUCKET rows per bucket). A histogram per salon locates the bucket where the
+    sample size is reached; rows below it are taken whole and only that bucket is ranked.
     """
     a = distinct_appointments(read_table(spark, root, "cita").select(*APPOINTMENT_COLUMNS))
+    sizes = a.groupBy("id_sede").agg(F.count(F.lit(1)).alias("_n"))
+    bits = F.least(F.lit(30), F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / ROWS_PER_BUCKET)))).cast("int")
+    sizes = sizes.withColumn("_bits", bits)
     h = F.pmod(F.xxhash64(F.lit(int(seed)).cast("bigint"), F.col("id_cita")), F.lit(1 << _HASH_BITS))
-    a = a.withColumn("_h", h).withColumn("_b", F.shiftright("_h", _HASH_BITS - BUCKET_BITS))
-    hist = a.groupBy("id_sede", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    a = a.join(small(sizes), "id_sede").withColumn("_h", h)
+    a = a.withColumn("_b", F.expr(f"shiftright(_h, {_HASH_BITS} - _bits)"))
+    hist = a.groupBy("id_sede", "_b", "_n").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("id_sede").orderBy("_b")
     hist = hist.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy("id_sede")))
     frac = F.lit(decimal.Decimal(str(fraction))).cast("decimal(38,18)")
     hist = hist.withColumn("_k", F.ceil(frac * F.col("_n")).cast("bigint"))
     boundary = hist.where((F.col("_upto") - F.col("_c") < F.col("_k")) & (F.col("_upto") >= F.col("_k"))).select(
