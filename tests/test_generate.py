@@ -86,3 +86,27 @@ def test_line_items(spark, sf01):
     assert all(1 <= r.id_serv <= 4 and 1 <= r.id_prod <= 3 and 1 <= r.cantidad <= 5 for r in rows)
     spread = collections.Counter(per.values())
     assert min(spread.values()) > 0.25 * len(per)
+
+
+def test_generated_tables_pass_audits_and_feed_every_report(spark, tmp_root):
+    from tijera.plans import quality, reports
+
+    tables = {
+        "clientes": g.generate_customers(spark, 700, seed=1),
+        "empleados": g.generate_employees(spark, 200, salons=50, seed=2),
+        "sede_pelu": g.generate_salons(spark, 50, seed=3),
+        "servicio": g.generate_services(spark, 20, seed=4),
+        "producto": g.generate_products(spark, 100, seed=5),
+        "cita": g.generate_appointments(spark, 50, 300, 200, 700, seed=6),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_root}/{name}.parquet")
+    g.generate_line_items(spark, tmp_root, 20, 50, seed=7).write.parquet(f"{tmp_root}/cita_detalle.parquet")
+    assert quality.foreign_key_audit(spark, tmp_root).count() == 0
+    assert quality.primary_key_audit(spark, tmp_root).count() == 0
+    nulls = quality.operational_schema_check(spark, tmp_root).where("requerida AND nulos > 0").count()
+    assert nulls == 0
+    assert {r.estado for r in quality.customer_rut_audit(spark, tmp_root).collect()} == {"valid"}
+    assert {r.estado for r in quality.employee_rut_audit(spark, tmp_root).collect()} == {"valid"}
+    for name in reports.STANDING_REPORTS:
+        assert reports.standing_report(spark, tmp_root, name).count() > 0, name
