@@ -166,3 +166,17 @@ def test_assign_keys_empty_target_starts_at_one(spark, tmp_root):
 def test_assign_keys_matches_sql(spark, data_dir, compare, scale):
     root = f"{data_dir}/{scale}"
     compare(ingest.assign_customer_keys(spark, root), root, ingest.ASSIGN_KEYS_SQL)
+
+
+@pytest.mark.parametrize("table", ["ingreso_clientes", "ingreso_empleados", "ingreso_citas", "ingreso_catalogo"])
+def test_check_types_splits_every_submission_once(spark, data_dir, table):
+    from tijera.plans import forms
+    root = f"{data_dir}/odd"
+    batch = read_table(spark, root, table)
+    accepted, rejects = forms.check_types(batch, table)
+    a = {r.id_envio for r in accepted.collect()}
+    r = {x.id_envio for x in rejects.collect()}
+    assert not (a & r)
+    assert a | r == {x.id_envio for x in batch.select("id_envio").distinct().collect()}
+    bad = {x.id_envio for x in forms.violations(batch, table).collect()}
+    assert r == bad

@@ -110,3 +110,28 @@ def violations(df: DataFrame, table: str) -> DataFrame:
 
 
 FORM_TABLES = ("ingreso_clientes", "ingreso_empleados", "ingreso_citas", "ingreso_catalogo")
+
+
+def check_types(batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejects) for a batch of one form table.
+
+    `accepted` holds the submissions that pass, with every field converted to its column's
+    type; `rejects` holds the others as typed, with columnas_error naming the failing
+    columns. Together they hold every distinct submission exactly once. Only types and
+    required values are checked here; references to other tables are the ingest jobs' work.
+    """
+    subs = distinct_submissions(batch)
+    if table == "ingreso_catalogo":
+        flags = [
+            F.when((F.col("formulario") == form) & fails(F.col(c), k), F.lit(c))
+            for form, rules in CATALOGUE.items() for c, k, _ in rules
+        ]
+        judged = subs.withColumn("columnas_error", F.array_distinct(F.array_compact(F.array(*flags))))
+        converted = ["formulario", "nombre", money(F.col("precio")).alias("precio"), "direccion", "comuna", "region"]
+    else:
+        rules = RULES[table]
+        judged = subs.withColumn("columnas_error", error_columns(rules))
+        converted = [typed(F.col(c), k).alias(c) for c, k in rules]
+    accepted = judged.where(F.size("columnas_error") == 0).select("id_envio", "enviado_en", *converted)
+    rejects = judged.where(F.size("columnas_error") > 0)
+    return accepted, rejects
