@@ -180,3 +180,17 @@ def test_check_types_splits_every_submission_once(spark, data_dir, table):
     assert a | r == {x.id_envio for x in batch.select("id_envio").distinct().collect()}
     bad = {x.id_envio for x in forms.violations(batch, table).collect()}
     assert r == bad
+
+
+@pytest.mark.parametrize("job,sql", [
+    (ingest.ingest_customers, ingest.INGEST_CUSTOMERS_SQL),
+    (ingest.ingest_employees, ingest.INGEST_EMPLOYEES_SQL),
+    (ingest.ingest_appointments, ingest.INGEST_APPOINTMENTS_SQL),
+    (ingest.ingest_services, ingest.INGEST_SERVICES_SQL),
+    (ingest.ingest_products, ingest.INGEST_PRODUCTS_SQL),
+    (ingest.ingest_salons, ingest.INGEST_SALONS_SQL),
+], ids=["customers", "employees", "appointments", "services", "products", "salons"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_matches_sql(spark, data_dir, compare, job, sql, scale):
+    root = f"{data_dir}/{scale}"
+    compare(job(spark, root), root, sql)

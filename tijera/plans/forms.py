@@ -112,6 +112,23 @@ def violations(df: DataFrame, table: str) -> DataFrame:
 FORM_TABLES = ("ingreso_clientes", "ingreso_empleados", "ingreso_citas", "ingreso_catalogo")
 
 
+def fails_sql(v: str, kind: str) -> str:
+    """The rule of `fails`, stated in DuckDB SQL for the column named `v` (a reference check)."""
+    short = f"(regexp_full_match({v}, '[0-9]{{1,2}}:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
+    long = f"(regexp_full_match({v}, '[0-9]{{2}}:[0-5][0-9]:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
+    date = f"(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL)"
+    return {
+        TEXT: f"{v} IS NULL",
+        OPTIONAL_TEXT: "FALSE",
+        SEX: f"({v} IS NULL OR length({v}) > 1)",
+        DATE: f"({v} IS NULL OR NOT coalesce({date}, FALSE))",
+        TIME: f"({v} IS NULL OR NOT coalesce({short} OR {long}, FALSE))",
+        MONEY: f"({v} IS NULL OR NOT regexp_full_match({v}, '-?[0-9]+([.][0-9]{{1,2}})?'))",
+        ID: f"({v} IS NULL OR NOT regexp_full_match({v}, '[0-9]+'))",
+        OPTIONAL_ID: f"(coalesce({v}, '') <> '' AND NOT regexp_full_match({v}, '[0-9]+'))",
+    }[kind]
+
+
 def check_types(batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejects) for a batch of one form table.
 

@@ -193,3 +193,79 @@ ASSIGN_KEYS_SQL = """SELECT id_envio,
        CAST((SELECT coalesce(max(id_cliente), 0) FROM clientes) + row_number() OVER (ORDER BY enviado_en, id_envio)
             AS BIGINT) AS nueva_clave
 FROM (SELECT DISTINCT id_envio, enviado_en FROM ingreso_clientes)"""
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _verdict_sql(table: str, checks: list[tuple[str, str]], target: str, key: str, extra: str = "") -> str:
+    """DuckDB SQL: failing columns in order, and consecutive keys for the accepted rows."""
+    flags = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in checks)
+    return f"""WITH s AS (SELECT DISTINCT * FROM {table}{extra}),
+j AS (SELECT *, list_filter([{flags}], lambda x: x IS NOT NULL) AS columnas_error FROM s),
+k AS (SELECT id_envio, (SELECT coalesce(max({key}), 0) FROM {target})
+                       + row_number() OVER (ORDER BY enviado_en, id_envio) AS {key}
+      FROM j WHERE len(columnas_error) = 0)
+SELECT j.id_envio, CAST(k.{key} AS BIGINT) AS {key}, j.columnas_error FROM j LEFT JOIN k USING (id_envio)"""
+
+
+def _rule_sql(column: str, kind: str) -> str:
+    return forms.fails_sql(column, kind)
+
+
+INGEST_CUSTOMERS_SQL = _verdict_sql(
+    "ingreso_clientes", [(c, _rule_sql(c, k)) for c, k in forms.RULES["ingreso_clientes"]], "clientes", "id_cliente"
+)
+
+INGEST_SERVICES_SQL = _verdict_sql(
+    "ingreso_catalogo", [(t, _rule_sql(c, k)) for c, k, t in forms.CATALOGUE["servicio"]], "servicio", "id_serv",
+    " WHERE formulario = 'servicio'",
+)
+INGEST_PRODUCTS_SQL = _verdict_sql(
+    "ingreso_catalogo", [(t, _rule_sql(c, k)) for c, k, t in forms.CATALOGUE["producto"]], "producto", "id_prod",
+    " WHERE formulario = 'producto'",
+)
+INGEST_SALONS_SQL = _verdict_sql(
+    "ingreso_catalogo", [(t, _rule_sql(c, k)) for c, k, t in forms.CATALOGUE["sede"]], "sede_pelu", "id_sede",
+    " WHERE formulario = 'sede'",
+)
+
+
+def _known(column: str, parent: str, parent_key: str) -> str:
+    return (f"(NOT regexp_full_match(coalesce({column}, ''), '[0-9]+') "
+            f"OR TRY_CAST({column} AS BIGINT) NOT IN (SELECT {parent_key} FROM {parent}))")
+
+
+_APPOINTMENT_CHECKS = [
+    (c, _rule_sql(c, k) + (f" OR {_known(c, p, c)}" if p else ""))
+    for (c, k), p in zip(forms.RULES["ingreso_citas"], ["sede_pelu", "empleados", "clientes", None, None, None, None])
+]
+
+_TIME_SQL = ("CASE WHEN length({c}) <= 5 THEN CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + "
+             "CAST(split_part({c}, ':', 2) AS INTEGER) * 60 ELSE CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + "
+             "CAST(split_part({c}, ':', 2) AS INTEGER) * 60 + CAST(split_part({c}, ':', 3) AS INTEGER) END")
+
+INGEST_APPOINTMENTS_SQL = f"""WITH v AS ({_verdict_sql("ingreso_citas", _APPOINTMENT_CHECKS, "cita", "id_cita")}),
+s AS (SELECT DISTINCT * FROM ingreso_citas)
+SELECT v.id_envio, v.id_cita,
+       CASE WHEN v.id_cita IS NOT NULL THEN CAST({_TIME_SQL.format(c="s.hora_inicio")} AS INTEGER) END AS hora_inicio,
+       CASE WHEN v.id_cita IS NOT NULL THEN CAST({_TIME_SQL.format(c="s.hora_fin")} AS INTEGER) END AS hora_fin,
+       CASE WHEN v.id_cita IS NOT NULL THEN CAST(s.fecha_cita AS DATE) END AS fecha_cita,
+       CASE WHEN v.id_cita IS NOT NULL THEN CAST(s.total AS DECIMAL(19,2)) END AS total,
+       v.columnas_error
+FROM v JOIN s USING (id_envio)"""
+
+_EMPLOYEE_CHECKS = [
+    (c, _rule_sql(c, k) if c != "id_sede" else
+     f"(coalesce(id_sede, '') <> '' AND {_known('id_sede', 'sede_pelu', 'id_sede')})")
+    for c, k in forms.RULES["ingreso_empleados"]
+]
+
+INGEST_EMPLOYEES_SQL = f"""WITH v AS ({_verdict_sql("ingreso_empleados", _EMPLOYEE_CHECKS, "empleados", "id_emple")}),
+s AS (SELECT DISTINCT * FROM ingreso_empleados)
+SELECT v.id_envio, v.id_emple,
+       CASE WHEN v.id_emple IS NOT NULL THEN
+            CASE WHEN coalesce(s.id_sede, '') = '' THEN (SELECT max(id_sede) FROM sede_pelu)
+                 ELSE CAST(s.id_sede AS BIGINT) END END AS id_sede,
+       v.columnas_error
+FROM v JOIN s USING (id_envio)"""

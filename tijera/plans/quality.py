@@ -182,34 +182,17 @@ def form_type_violations(spark: SparkSession, root: str, quarantine_root: str |
     return spark.read.parquet(target)
 
 
-def _failing_sql(v: str, kind: str) -> str:
-    """The same rule as forms.fails, in DuckDB SQL, for one typed value `v`."""
-    short = f"(regexp_full_match({v}, '[0-9]{{1,2}}:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
-    long = f"(regexp_full_match({v}, '[0-9]{{2}}:[0-5][0-9]:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
-    date = f"(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL)"
-    return {
-        forms.TEXT: f"{v} IS NULL",
-        forms.OPTIONAL_TEXT: "FALSE",
-        forms.SEX: f"({v} IS NULL OR length({v}) > 1)",
-        forms.DATE: f"({v} IS NULL OR NOT coalesce({date}, FALSE))",
-        forms.TIME: f"({v} IS NULL OR NOT coalesce({short} OR {long}, FALSE))",
-        forms.MONEY: f"({v} IS NULL OR NOT regexp_full_match({v}, '-?[0-9]+([.][0-9]{{1,2}})?'))",
-        forms.ID: f"({v} IS NULL OR NOT regexp_full_match({v}, '[0-9]+'))",
-        forms.OPTIONAL_ID: f"(coalesce({v}, '') <> '' AND NOT regexp_full_match({v}, '[0-9]+'))",
-    }[kind]
-
-
 def _form_violations_sql() -> str:
     parts = []
     for table, rules in forms.RULES.items():
         for c, k in rules:
             parts.append(f"SELECT '{table}' AS tabla, id_envio, '{c}' AS columna, {c} AS valor "
-                         f"FROM (SELECT DISTINCT * FROM {table}) WHERE {_failing_sql(c, k)}")
+                         f"FROM (SELECT DISTINCT * FROM {table}) WHERE {forms.fails_sql(c, k)}")
     for form, rules in forms.CATALOGUE.items():
         for c, k, _ in rules:
             if k != forms.OPTIONAL_TEXT:
                 parts.append(f"SELECT 'ingreso_catalogo' AS tabla, id_envio, '{c}' AS columna, {c} AS valor "
-                             f"FROM (SELECT DISTINCT * FROM ingreso_catalogo) WHERE formulario = '{form}' AND {_failing_sql(c, k)}")
+                             f"FROM (SELECT DISTINCT * FROM ingreso_catalogo) WHERE formulario = '{form}' AND {forms.fails_sql(c, k)}")
     return "\nUNION ALL\n".join(parts)
 
 
