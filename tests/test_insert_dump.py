@@ -122,3 +122,10 @@ def test_planted_lines(spark, tmp_root):
     typed = {r.id_prod: (r.nombre_prod, r.precio_prod) for r in read_table(spark, tmp_root + "/out", "producto").collect()}
     assert typed == {7: ("O'Neil, a", decimal.Decimal("4990.00")), 8: (None, decimal.Decimal("12.50")),
                      9: ("NULL", decimal.Decimal("1.00"))}
+
+
+@pytest.mark.parametrize("table", ["producto", "clientes", "cita", "empleados", "sede_pelu", "servicio", "cita_detalle"])
+def test_export_matches_sql(spark, data_dir, compare, tmp_root, table):
+    root = f"{data_dir}/odd"
+    lines = d.write_dump(read_table(spark, root, table), table, os.path.join(tmp_root, table))
+    assert compare(lines, root, d.insert_lines_sql(table))

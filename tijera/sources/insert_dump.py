@@ -191,3 +191,36 @@ def write_dump(df: DataFrame, table: str, path: str) -> DataFrame:
 def insert_dump_export(spark: SparkSession, root: str, table: str = "producto") -> DataFrame:
     """Write one operational table under `root` as SQL seed lines in a new folder."""
     return write_dump(read_table(spark, root, table), table, f"{scratch_root(spark, 'dump')}/{table}.sql")
+
+
+def _quoted_sql(text: str) -> str:
+    """DuckDB expression: `text` in single quotes with each quote doubled."""
+    return "'''' || replace(" + text + ", '''', '''''') || ''''"
+
+
+def insert_lines_sql(table: str) -> str:
+    """DuckDB SQL giving the same seed lines for `table` (a reference for the export)."""
+    fields = schemas.SCHEMAS[table].fields
+    values = []
+    for f in fields:
+        c = f.name
+        if c in TIME_COLUMNS:
+            text = f"printf('%02d:%02d:%02d', {c} // 3600, ({c} % 3600) // 60, {c} % 60)"
+        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            values.append(f"coalesce(CAST({c} AS VARCHAR), 'NULL')")
+            continue
+        elif isinstance(f.dataType, T.DateType):
+            text = f"strftime({c}, '%Y-%m-%d')"
+        else:
+            text = f"CAST({c} AS VARCHAR)"
+        values.append(f"CASE WHEN {c} IS NULL THEN 'NULL' ELSE {_quoted_sql(text)} END")
+    head = f"INSERT INTO {table} ({', '.join(f.name for f in fields)}) VALUES ("
+    clean = " AND ".join(
+        f"NOT coalesce(regexp_matches({f.name}, '[\\r\\n]'), FALSE)"
+        for f in fields if isinstance(f.dataType, T.StringType)
+    ) or "TRUE"
+    body = " || ', ' || ".join(values)
+    return f"SELECT '{table}' AS tabla, '{head}' || {body} || ');' AS texto FROM {table} WHERE {clean}"
+
+
+INSERT_DUMP_EXPORT_SQL = insert_lines_sql("producto")
