@@ -182,3 +182,9 @@ def test_schema_check_treats_missing_tables_as_empty(spark, tmp_root):
          "cargo", "sueldo", "id_sede"],
         ["id_cita", "id_sede", "id_emple", "id_cliente", "hora_inicio", "hora_fin", "fecha_cita", "total"],
         ["id_cita", "id_serv", "id_prod", "cantidad"]])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_name_variants_match_sql(spark, data_dir, compare, scale):
+    root = f"{data_dir}/{scale}"
+    assert compare(q.municipality_name_variants(spark, root), root, q.MUNICIPALITY_NAME_VARIANTS_SQL)

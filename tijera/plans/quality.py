@@ -299,6 +299,15 @@ def municipality_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return shared.select("forma_normal", "variante", "filas")
 
 
+MUNICIPALITY_NAME_VARIANTS_SQL = """WITH s AS (
+  SELECT comuna_cliente AS variante FROM clientes UNION ALL SELECT comuna_pelu FROM sede_pelu
+  UNION ALL SELECT comuna_emple FROM empleados),
+c AS (SELECT variante, count(*) AS filas FROM s WHERE variante IS NOT NULL GROUP BY 1),
+f AS (SELECT *, trim(regexp_replace(lower(strip_accents(variante)), '\\s+', ' ', 'g')) AS forma_normal FROM c)
+SELECT forma_normal, variante, CAST(filas AS BIGINT) AS filas FROM f
+WHERE forma_normal IN (SELECT forma_normal FROM f GROUP BY 1 HAVING count(*) >= 2)"""
+
+
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customer records of one person, linked by identity digits or by name, birth date and place."""
     c = read_table(spark, root, "clientes")
