@@ -129,3 +129,9 @@ def test_export_matches_sql(spark, data_dir, compare, tmp_root, table):
     root = f"{data_dir}/odd"
     lines = d.write_dump(read_table(spark, root, table), table, os.path.join(tmp_root, table))
     assert compare(lines, root, d.insert_lines_sql(table))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parse_matches_sql(spark, data_dir, compare, tmp_root, scale):
+    root = f"{data_dir}/{scale}"
+    assert compare(d.ingest_dump_into(spark, root, tmp_root), root, d.INSERT_DUMP_INGEST_SQL)

@@ -224,3 +224,76 @@ def insert_lines_sql(table: str) -> str:
 
 
 INSERT_DUMP_EXPORT_SQL = insert_lines_sql("producto")
+
+
+# ---------------------------------------------------------------- reference SQL for parsing
+
+_SQL_VALUE = "'(?:[^']|'')*'|(?i:NULL)|-?[0-9]+(?:[.][0-9]+)?"
+
+
+def _converts_sql(v: str, column: str, dtype: T.DataType) -> str:
+    if column in TIME_COLUMNS:
+        return (f"(regexp_full_match({v}, '[0-9]{{2}}:[0-5][0-9]:[0-5][0-9]') "
+                f"AND CAST(substr({v}, 1, 2) AS INTEGER) <= 23)")
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        sql_type = "BIGINT" if isinstance(dtype, T.LongType) else "INTEGER"
+        return f"(regexp_full_match({v}, '-?[0-9]+') AND TRY_CAST({v} AS {sql_type}) IS NOT NULL)"
+    if isinstance(dtype, T.DecimalType):
+        return (f"(regexp_full_match({v}, '-?[0-9]+([.][0-9]{{1,2}})?') "
+                f"AND TRY_CAST({v} AS DECIMAL(19,2)) IS NOT NULL)")
+    if isinstance(dtype, T.DateType):
+        return (f"(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL)")
+    return "TRUE"
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _parse_sql() -> str:
+    statement = _sql_literal(_STATEMENT)
+    value_list = _sql_literal(rf"\s*(?:{_SQL_VALUE})(?:\s*,\s*(?:{_SQL_VALUE}))*\s*")
+    token = _sql_literal(f"({_SQL_VALUE})")
+    per_table_values, per_table_names, per_table_conv, per_table_req = [], [], [], []
+    for table in schemas.OPERATIONAL:
+        fields = schemas.SCHEMAS[table].fields
+        names = [f.name for f in fields]
+        pos = {n: f"coalesce(list_position(names, '{n}'), 0)" for n in names}
+        val = {n: f"(CASE WHEN {pos[n]} > 0 THEN vs[{pos[n]}] END)" for n in names}
+        per_table_values.append(f"WHEN t = '{table}' THEN [{', '.join(val[n] for n in names)}]")
+        listed = ", ".join(f"'{n}'" for n in names)
+        per_table_names.append(f"WHEN t = '{table}' THEN list_bool_and(list_transform(names, lambda c: c IN ({listed})))")
+        conv = " AND ".join(f"({val[f.name]} IS NULL OR {_converts_sql(val[f.name], f.name, f.dataType)})" for f in fields)
+        per_table_conv.append(f"WHEN t = '{table}' THEN {conv}")
+        req = " AND ".join(f"{val[n]} IS NOT NULL" for n in schemas.required_columns(table))
+        per_table_req.append(f"WHEN t = '{table}' THEN {req}")
+    tables = ", ".join(f"'{t}'" for t in schemas.OPERATIONAL)
+    return f"""WITH l AS (
+  SELECT id_linea, texto FROM volcado_sql WHERE trim(texto) <> '' AND NOT starts_with(ltrim(texto), '--')),
+p AS (
+  SELECT id_linea, regexp_matches(texto, {statement}) AS stmt,
+         lower(regexp_extract(texto, {statement}, 1)) AS t,
+         regexp_extract(texto, {statement}, 2) AS cols, regexp_extract(texto, {statement}, 3) AS vals
+  FROM l),
+q AS (
+  SELECT *, list_transform(string_split(cols, ','), lambda c: lower(trim(c))) AS names,
+         regexp_full_match(vals, {value_list}) AS listed,
+         list_transform(regexp_extract_all(vals, {token}, 1),
+                        lambda x: CASE WHEN upper(x) = 'NULL' THEN NULL
+                                       WHEN starts_with(x, '''') THEN replace(substr(x, 2, length(x) - 2), '''''', '''')
+                                       ELSE x END) AS vs
+  FROM p),
+r AS (
+  SELECT *, stmt AND t IN ({tables}) AND listed AND coalesce(CASE {' '.join(per_table_names)} END, FALSE)
+              AND len(names) = len(vs) AS well,
+         CASE {' '.join(per_table_values)} END AS aligned,
+         coalesce(CASE {' '.join(per_table_conv)} END, FALSE) AS converts,
+         coalesce(CASE {' '.join(per_table_req)} END, FALSE) AS complete
+  FROM q)
+SELECT id_linea, CASE WHEN well THEN t END AS tabla, well AND converts AND complete AS ok,
+       CASE WHEN well THEN aligned END AS valores
+FROM r"""
+
+
+INSERT_DUMP_INGEST_SQL = _parse_sql()
