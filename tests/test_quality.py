@@ -188,3 +188,9 @@ def test_schema_check_treats_missing_tables_as_empty(spark, tmp_root):
 def test_name_variants_match_sql(spark, data_dir, compare, scale):
     root = f"{data_dir}/{scale}"
     assert compare(q.municipality_name_variants(spark, root), root, q.MUNICIPALITY_NAME_VARIANTS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_identity_clusters_match_sql(spark, data_dir, compare, scale):
+    root = f"{data_dir}/{scale}"
+    assert compare(q.customer_identity_clusters(spark, root), root, q.CUSTOMER_IDENTITY_CLUSTERS_SQL)

@@ -138,3 +138,9 @@ def test_command_line_runs_a_job(spark, sf001, tmp_root):
     out = os.path.join(tmp_root, "cli")
     main(["busiest_employee_by_month", sf001, out, "--param", "year=2020"])
     assert rows_of(spark.read.parquet(out)) == rows_of(reports.busiest_employee_by_month(spark, sf001, year=2020))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_warehouse_sql_matches_sql(spark, data_dir, compare, scale):
+    root = f"{data_dir}/{scale}"
+    assert compare(w.warehouse_sql(spark, root), root, w.WAREHOUSE_SQL_SQL)

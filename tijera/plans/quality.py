@@ -334,3 +334,21 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     assigned = assigned.select("id_cliente", F.coalesce("label", "id_cliente").alias("grupo"))
     sizes = assigned.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamano"))
     return assigned.join(sizes, "grupo").select("id_cliente", "grupo", "tamano")
+
+
+_FOLD_SQL = "trim(regexp_replace(lower(strip_accents({c})), '\\s+', ' ', 'g'))"
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE m AS (
+  SELECT id_cliente AS node, 'r:' || regexp_extract(rut_cliente, '^([0-9]{{8}})-([0-9]|K|10)$', 1) AS gkey FROM clientes
+  WHERE regexp_full_match(coalesce(rut_cliente, ''), '([0-9]{{8}})-([0-9]|K|10)')
+  UNION ALL
+  SELECT id_cliente, 'p:' || CAST(fecha_nacimiento AS VARCHAR) || '|' || {_FOLD_SQL.format(c="nombre_cliente")} || '|'
+         || {_FOLD_SQL.format(c="apellido_cliente")} || '|' || {_FOLD_SQL.format(c="comuna_cliente")}
+  FROM clientes WHERE fecha_nacimiento IS NOT NULL AND nombre_cliente IS NOT NULL AND apellido_cliente IS NOT NULL
+                  AND comuna_cliente IS NOT NULL),
+g AS (SELECT gkey, min(node) AS root FROM m GROUP BY 1),
+e AS (SELECT m.node AS a, g.root AS b FROM m JOIN g USING (gkey) UNION SELECT g.root, m.node FROM m JOIN g USING (gkey)),
+cc(node, label) AS (SELECT id_cliente, id_cliente FROM clientes
+                    UNION SELECT e.b, cc.label FROM cc JOIN e ON e.a = cc.node),
+l AS (SELECT node AS id_cliente, min(label) AS grupo FROM cc GROUP BY 1)
+SELECT id_cliente, grupo, CAST(count(*) OVER (PARTITION BY grupo) AS BIGINT) AS tamano FROM l"""
