@@ -23,6 +23,7 @@ CASES = [
     (a.customer_revisit_interval, a.CUSTOMER_REVISIT_INTERVAL_SQL),
     (a.employee_home_salon_share, a.EMPLOYEE_HOME_SALON_SHARE_SQL),
     (a.salon_new_customer_share, a.SALON_NEW_CUSTOMER_SHARE_SQL),
+    (a.customer_churn_by_cohort, a.CUSTOMER_CHURN_BY_COHORT_SQL),
 ]
 
 

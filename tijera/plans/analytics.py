@@ -562,3 +562,32 @@ SELECT v.id_sede, CAST(year(v.fecha_cita) AS INTEGER) AS anio, CAST(month(v.fech
        CAST(sum(CASE WHEN v.fecha_cita = f.primera THEN 1 ELSE 0 END) AS BIGINT) AS citas_primera_vez,
        CAST(sum(CASE WHEN v.fecha_cita = f.primera THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS proporcion_nuevos
 FROM visits v JOIN f USING (id_cliente) GROUP BY ALL"""
+
+
+def customer_churn_by_cohort(spark: SparkSession, root: str, dias: int = 365) -> DataFrame:
+    """Per first-visit cohort (YYYY-MM): customers, those whose last visit is more than `dias`
+    days before the latest visit date of the chain, and that churned share.
+
+    Each customer is reduced to (first, last) visit dates in one aggregation; the chain's latest
+    date is a single scalar.
+    """
+    v = visits(spark, root)
+    latest = v.agg(F.max("fecha_cita")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "cohorte string, clientes bigint, perdidos bigint, proporcion_perdidos double")
+    per = v.groupBy("id_cliente").agg(F.min("fecha_cita").alias("primera"), F.max("fecha_cita").alias("ultima"))
+    lost = F.datediff(F.lit(latest).cast("date"), F.col("ultima")) > int(dias)
+    out = per.groupBy(F.date_format("primera", "yyyy-MM").alias("cohorte")).agg(
+        F.count(F.lit(1)).alias("clientes"), F.sum(lost.cast("bigint")).alias("perdidos")
+    )
+    return out.withColumn("proporcion_perdidos", (F.col("perdidos") / F.col("clientes")).cast("double"))
+
+
+CUSTOMER_CHURN_BY_COHORT_SQL = f"""WITH {VISITS_SQL},
+p AS (SELECT id_cliente, min(fecha_cita) AS primera, max(fecha_cita) AS ultima FROM visits GROUP BY 1),
+r AS (SELECT max(fecha_cita) AS ref FROM visits)
+SELECT strftime(primera, '%Y-%m') AS cohorte, CAST(count(*) AS BIGINT) AS clientes,
+       CAST(sum(CASE WHEN date_diff('day', ultima, r.ref) > 365 THEN 1 ELSE 0 END) AS BIGINT) AS perdidos,
+       CAST(sum(CASE WHEN date_diff('day', ultima, r.ref) > 365 THEN 1 ELSE 0 END) AS DOUBLE) / count(*)
+         AS proporcion_perdidos
+FROM p, r GROUP BY 1"""
