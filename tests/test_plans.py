@@ -65,3 +65,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     plan = _plan(reports.top_spenders_by_salon(spark, sf001, k=3))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_warehouse_report_prunes_year_partitions(spark, sf001, tmp_root):
+    warehouse.incremental_load(spark, sf001, tmp_root)
+    plan = _plan(reports.warehouse_report(spark, tmp_root, "employee_monthly_revenue"))
+    assert "PartitionFilters: [isnotnull(anio" in plan and "2023" in plan
+    assert "HashAggregate(keys=[id_cita" not in plan

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tijera.functions.timeofday import hms
 from tijera.operators.joins import keep_known, lookup
-from tijera.plans.visits import VISITS_SQL, duration, in_years, month_of, visits, year_of
+from tijera.plans.visits import VISITS_SQL, duration, in_years, month_of, only_years, visits, year_of
 from tijera.sources.tables import read_table
 
 
@@ -92,7 +92,7 @@ FROM visits GROUP BY id_cliente, comuna_cliente, comuna_pelu ORDER BY total_gast
 
 
 def employee_monthly_revenue_of(v: DataFrame, empleados: DataFrame, year: int = 2023) -> DataFrame:
-    in_year = keep_known(v.where(in_years(F.col("fecha_cita"), [year])), empleados, "id_emple")
+    in_year = keep_known(only_years(v, [year]), empleados, "id_emple")
     sums = in_year.groupBy("id_emple", "comuna_pelu", month_of(F.col("fecha_cita")).alias("mes")).agg(
         F.sum("total").alias("total_ganado")
     )
@@ -147,7 +147,7 @@ WHERE k.sexo = 'M' AND EXISTS (
 
 
 def peak_slot_by_salon_month_of(v: DataFrame, years: Sequence[int] = (2019, 2020)) -> DataFrame:
-    sel = v.where(in_years(F.col("fecha_cita"), years))
+    sel = only_years(v, years)
     counts = sel.groupBy(
         "id_sede", year_of(F.col("fecha_cita")).alias("anio"), month_of(F.col("fecha_cita")).alias("mes"), "hora_inicio"
     ).agg(F.count(F.lit(1)).alias("num_citas"))
@@ -199,7 +199,7 @@ FROM visits GROUP BY ALL ORDER BY id_sede, mes"""
 
 
 def busiest_employee_by_month_of(v: DataFrame, year: int = 2019) -> DataFrame:
-    sel = v.where(in_years(F.col("fecha_cita"), [year]))
+    sel = only_years(v, [year])
     counts = sel.groupBy(month_of(F.col("fecha_cita")).alias("mes"), "id_emple").agg(
         F.count(F.lit(1)).alias("num_citas")
     )
@@ -281,7 +281,7 @@ FROM r WHERE rn <= 1 ORDER BY id_sede, puesto"""
 
 
 def top_earners_by_salon_month_of(v: DataFrame, empleados: DataFrame, year: int = 2023, k: int = 1) -> DataFrame:
-    sel = keep_known(v.where(in_years(F.col("fecha_cita"), [year])), empleados, "id_emple")
+    sel = keep_known(only_years(v, [year]), empleados, "id_emple")
     sums = sel.groupBy("id_sede", month_of(F.col("fecha_cita")).alias("mes"), "id_emple").agg(
         F.sum("total").alias("total_ganado")
     )

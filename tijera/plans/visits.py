@@ -68,6 +68,15 @@ def in_years(date_col: Column, years: Iterable[int]) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
+def only_years(v: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Rows of `v` dated in `years`; on the fact table the `anio` partitions are pruned too."""
+    years = sorted(set(int(y) for y in years))
+    out = v.where(in_years(F.col("fecha_cita"), years))
+    if "anio" in v.columns:
+        out = out.where(F.col("anio").isin(years))
+    return out
+
+
 def year_of(date_col: Column) -> Column:
     return F.year(date_col).cast("int")
 
