@@ -113,7 +113,7 @@ FORM_TABLES = ("ingreso_clientes", "ingreso_empleados", "ingreso_citas", "ingres
 
 
 def fails_sql(v: str, kind: str) -> str:
-    """The rule of `fails`, stated in DuckDB SQL for the column named `v` (a reference check)."""
+    """The rule of `fails`, stated in DuckDB SQL for the column named `v` (used to cross-check the Spark rules)."""
     short = f"(regexp_full_match({v}, '[0-9]{{1,2}}:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
     long = f"(regexp_full_match({v}, '[0-9]{{2}}:[0-5][0-9]:[0-5][0-9]') AND CAST(split_part({v}, ':', 1) AS INTEGER) <= 23)"
     date = f"(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL)"

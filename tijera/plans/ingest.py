@@ -195,7 +195,7 @@ ASSIGN_KEYS_SQL = """SELECT id_envio,
 FROM (SELECT DISTINCT id_envio, enviado_en FROM ingreso_clientes)"""
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 
 
 def _verdict_sql(table: str, checks: list[tuple[str, str]], target: str, key: str, extra: str = "") -> str:

@@ -22,7 +22,7 @@ APPOINTMENT_COLUMNS = [
     "id_cita", "id_sede", "id_emple", "id_cliente", "hora_inicio", "hora_fin", "fecha_cita", "total",
 ]
 
-# Shared oracle text: the same definition in DuckDB SQL over the operational tables.
+# The same definition of visits in DuckDB SQL, shared by the cross-check statements.
 VISITS_SQL = """visits AS (
     SELECT DISTINCT c.*, s.comuna_pelu, s.region_pelu, k.comuna_cliente, k.sexo, k.fecha_nacimiento
     FROM cita c

@@ -199,7 +199,7 @@ def _quoted_sql(text: str) -> str:
 
 
 def insert_lines_sql(table: str) -> str:
-    """DuckDB SQL giving the same seed lines for `table` (a reference for the export)."""
+    """DuckDB SQL giving the same seed lines for `table` (a cross-check of the export)."""
     fields = schemas.SCHEMAS[table].fields
     values = []
     for f in fields:
@@ -226,7 +226,7 @@ def insert_lines_sql(table: str) -> str:
 INSERT_DUMP_EXPORT_SQL = insert_lines_sql("producto")
 
 
-# ---------------------------------------------------------------- reference SQL for parsing
+# ---------------------------------------------------------------- cross-check SQL for parsing
 
 _SQL_VALUE = "'(?:[^']|'')*'|(?i:NULL)|-?[0-9]+(?:[.][0-9]+)?"
 
