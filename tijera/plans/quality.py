@@ -178,7 +178,7 @@ def form_type_violations(spark: SparkSession, root: str, quarantine_root: str |
     for p in parts[1:]:
         out = out.unionByName(p)
     target = f"{quarantine_root or scratch_root(spark, 'quarantine')}/violaciones_formularios.parquet"
-    out.write.mode("overwrite").parquet(target)
+    out.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -209,7 +209,7 @@ def deduplicate_appointments(spark: SparkSession, root: str, out_root: str | Non
         *[F.first(c).alias(c) for c in APPOINTMENT_COLUMNS[1:]], F.count(F.lit(1)).alias("copias")
     )
     target = f"{out_root or scratch_root(spark, 'dedup')}/cita_unica.parquet"
-    out.write.mode("overwrite").parquet(target)
+    out.write.parquet(target)
     return spark.read.parquet(target).select(*APPOINTMENT_COLUMNS, "copias")
 
 

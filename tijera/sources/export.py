@@ -19,7 +19,7 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV dataset with a header row and no index column."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -37,7 +37,7 @@ def export_reports_to(spark: SparkSession, root: str, out_root: str, fmt: str =
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unknown format {fmt!r}")
     shared = f"{scratch_root(spark, 'visits')}/visitas.parquet"
-    visits(spark, root).withColumn("_anio", F.year("fecha_cita")).write.mode("overwrite").partitionBy("_anio").parquet(shared)
+    visits(spark, root).withColumn("_anio", F.year("fecha_cita")).write.partitionBy("_anio").parquet(shared)
     v = spark.read.parquet(shared).drop("_anio")
     counts = []
     for name in STANDING_REPORTS:
@@ -47,7 +47,7 @@ def export_reports_to(spark: SparkSession, root: str, out_root: str, fmt: str =
             write_csv(df, path)
             written = read_csv(spark, path, df.schema)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             written = spark.read.parquet(path)
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "reporte string, filas bigint")

@@ -136,14 +136,14 @@ def ingest_dump_into(spark: SparkSession, root: str, out_root: str) -> DataFrame
     """Parse the seed lines under `root`, append accepted rows per table, quarantine the rest."""
     parsed = parse_lines(read_table(spark, root, "volcado_sql"))
     parsed_path = f"{out_root}/_lineas.parquet"
-    parsed.write.mode("overwrite").parquet(parsed_path)
+    parsed.write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     for table in schemas.OPERATIONAL:
         append_table(typed_rows(parsed, table), out_root, table)
     rejected = parsed.where(~F.col("ok")).join(
         read_table(spark, root, "volcado_sql").select("id_linea", "texto"), "id_linea"
     )
-    rejected.select("id_linea", "archivo", "texto", "motivo").write.mode("overwrite").parquet(
+    rejected.select("id_linea", "archivo", "texto", "motivo").write.parquet(
         f"{out_root}/cuarentena_volcado.parquet"
     )
     return parsed.select("id_linea", "tabla", "ok", "valores")
@@ -184,7 +184,7 @@ def insert_lines(df: DataFrame, table: str) -> DataFrame:
 
 def write_dump(df: DataFrame, table: str, path: str) -> DataFrame:
     """Write a table's INSERT lines as a text dataset and return the lines read back."""
-    insert_lines(df, table).select("texto").write.mode("overwrite").text(path)
+    insert_lines(df, table).select("texto").write.text(path)
     return df.sparkSession.read.text(path).select(F.lit(table).alias("tabla"), F.col("value").alias("texto"))
 
 
