@@ -31,8 +31,3 @@ def fold(col: Column) -> Column:
     distinct values only.
     """
     return _fold_series(col)
-
-
-def fold_python(value: str | None) -> str | None:
-    """The same folding for a single Python string."""
-    return _fold(value)

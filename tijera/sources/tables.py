@@ -37,10 +37,6 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, root: str, *tables: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, t) for t in tables}
-
-
 def append_table(df: DataFrame, root: str, table: str) -> None:
     """Append rows to a table, aligning columns by name to the declared schema.
 
