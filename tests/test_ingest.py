@@ -194,3 +194,13 @@ def test_check_types_splits_every_submission_once(spark, data_dir, table):
 def test_ingest_matches_sql(spark, data_dir, compare, job, sql, scale):
     root = f"{data_dir}/{scale}"
     compare(job(spark, root), root, sql)
+
+
+def test_new_keys_continue_after_the_largest(spark, tmp_root):
+    from tests.helpers import write_table
+    # Made-up target holding keys 1 and 9, and three made-up submissions.
+    write_table(spark, tmp_root, "clientes", [dict(id_cliente=1), dict(id_cliente=9)])
+    write_table(spark, tmp_root, "ingreso_clientes", [
+        dict(id_envio=i, enviado_en=dt.datetime(2024, 6, 1, 9, 0, i)) for i in (3, 1, 2)])
+    got = {r.id_envio: r.nueva_clave for r in ingest.assign_customer_keys(spark, tmp_root).collect()}
+    assert got == {1: 10, 2: 11, 3: 12}

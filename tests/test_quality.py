@@ -194,3 +194,21 @@ def test_name_variants_match_sql(spark, data_dir, compare, scale):
 def test_identity_clusters_match_sql(spark, data_dir, compare, scale):
     root = f"{data_dir}/{scale}"
     assert compare(q.customer_identity_clusters(spark, root), root, q.CUSTOMER_IDENTITY_CLUSTERS_SQL)
+
+
+def test_one_orphan_per_foreign_key(spark, tmp_root):
+    # Made-up tables: every parent has key 1; each child table names one missing parent.
+    write_table(spark, tmp_root, "sede_pelu", [dict(id_sede=1, nombre_pelu="S", direccion_pelu="D", comuna_pelu="C")])
+    write_table(spark, tmp_root, "servicio", [dict(id_serv=1, tipo_serv="T", precio_serv=1)])
+    write_table(spark, tmp_root, "producto", [dict(id_prod=1, precio_prod=1)])
+    write_table(spark, tmp_root, "clientes", [dict(id_cliente=1)])
+    write_table(spark, tmp_root, "empleados", [dict(id_emple=1, id_sede=1), dict(id_emple=2, id_sede=91)])
+    write_table(spark, tmp_root, "cita", [dict(id_cita=1, id_sede=1, id_emple=1, id_cliente=1),
+                                          dict(id_cita=2, id_sede=92, id_emple=93, id_cliente=94)])
+    write_table(spark, tmp_root, "cita_detalle", [dict(id_cita=1, id_serv=1, id_prod=1),
+                                                  dict(id_cita=95, id_serv=96, id_prod=97),
+                                                  dict(id_cita=95, id_serv=96, id_prod=97)])
+    got = {(r.relacion, r.valor, r.filas) for r in q.foreign_key_audit(spark, tmp_root).collect()}
+    assert got == {("empleados.id_sede", 91, 1), ("cita.id_sede", 92, 1), ("cita.id_emple", 93, 1),
+                   ("cita.id_cliente", 94, 1), ("cita_detalle.id_cita", 95, 2), ("cita_detalle.id_serv", 96, 2),
+                   ("cita_detalle.id_prod", 97, 2)}
