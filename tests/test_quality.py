@@ -1,4 +1,5 @@
 import datetime as dt
+import decimal
 import unicodedata
 
 import pyarrow.parquet as pq
@@ -199,8 +200,8 @@ def test_identity_clusters_match_sql(spark, data_dir, compare, scale):
 def test_one_orphan_per_foreign_key(spark, tmp_root):
     # Made-up tables: every parent has key 1; each child table names one missing parent.
     write_table(spark, tmp_root, "sede_pelu", [dict(id_sede=1, nombre_pelu="S", direccion_pelu="D", comuna_pelu="C")])
-    write_table(spark, tmp_root, "servicio", [dict(id_serv=1, tipo_serv="T", precio_serv=1)])
-    write_table(spark, tmp_root, "producto", [dict(id_prod=1, precio_prod=1)])
+    write_table(spark, tmp_root, "servicio", [dict(id_serv=1, tipo_serv="T", precio_serv=decimal.Decimal(1))])
+    write_table(spark, tmp_root, "producto", [dict(id_prod=1, precio_prod=decimal.Decimal(1))])
     write_table(spark, tmp_root, "clientes", [dict(id_cliente=1)])
     write_table(spark, tmp_root, "empleados", [dict(id_emple=1, id_sede=1), dict(id_emple=2, id_sede=91)])
     write_table(spark, tmp_root, "cita", [dict(id_cita=1, id_sede=1, id_emple=1, id_cliente=1),
