@@ -144,3 +144,16 @@ def test_command_line_runs_a_job(spark, sf001, tmp_root):
 def test_warehouse_sql_matches_sql(spark, data_dir, compare, scale):
     root = f"{data_dir}/{scale}"
     assert compare(w.warehouse_sql(spark, root), root, w.WAREHOUSE_SQL_SQL)
+
+
+def test_marks_survive_a_crash_between_data_and_marks(spark, sf001, tmp_root):
+    wh = os.path.join(tmp_root, "wh")
+    w.incremental_load(spark, sf001, wh)
+    marks = {r.table_name: r.max_id for r in w.high_water_marks_of(spark, wh).collect()}
+    # A made-up fact row written after the last recorded marks, as a crash would leave it.
+    extra = read_table(spark, wh, "factcitas").limit(1).withColumn("id_cita", F.lit(marks["factcitas"] + 1000))
+    extra.write.mode("append").partitionBy("anio").parquet(table_path(wh, "factcitas"))
+    after = {r.table_name: r.max_id for r in w.high_water_marks_of(spark, wh).collect()}
+    assert after["factcitas"] == marks["factcitas"] + 1000
+    summary = {r.table_name: (r.old_mark, r.rows) for r in w.incremental_load(spark, sf001, wh).collect()}
+    assert summary["factcitas"] == (marks["factcitas"] + 1000, 0)
