@@ -157,3 +157,10 @@ def test_marks_survive_a_crash_between_data_and_marks(spark, sf001, tmp_root):
     assert after["factcitas"] == marks["factcitas"] + 1000
     summary = {r.table_name: (r.old_mark, r.rows) for r in w.incremental_load(spark, sf001, wh).collect()}
     assert summary["factcitas"] == (marks["factcitas"] + 1000, 0)
+
+
+def test_command_line_lists_jobs(capsys):
+    from tijera.__main__ import main
+    main(["list"])
+    out = capsys.readouterr().out
+    assert "peak_slot_by_salon:" in out and "incremental_warehouse_load:" in out
