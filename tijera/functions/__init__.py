@@ -1,0 +1 @@
+"""Column expressions: times of day, identity check digits, typed-text checks and accent folding."""

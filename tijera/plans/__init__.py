@@ -1,0 +1 @@
+"""The jobs: reports, analytics, audits, ingestion, warehouse loads, generators, sketches and models."""

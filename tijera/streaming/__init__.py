@@ -1,0 +1 @@
+"""Structured Streaming jobs over files arriving in landing folders."""
