@@ -72,3 +72,18 @@ def test_warehouse_report_prunes_year_partitions(spark, sf001, tmp_root):
     plan = _plan(reports.warehouse_report(spark, tmp_root, "employee_monthly_revenue"))
     assert "PartitionFilters: [isnotnull(anio" in plan and "2023" in plan
     assert "HashAggregate(keys=[id_cita" not in plan
+
+
+def test_broadcast_only_below_the_size_limit(spark, sf001, monkeypatch):
+    from tijera.operators import joins
+
+    small_plan = _plan(reports.customer_spend(spark, sf001))
+    assert "BroadcastHashJoin" in small_plan
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT", 1)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big_plan = _plan(reports.customer_spend(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in big_plan and "SortMergeJoin" in big_plan

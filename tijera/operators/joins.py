@@ -23,8 +23,9 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Hint a broadcast for `df` if its estimated size is known and within `limit`."""
+def small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Hint a broadcast for `df` if its estimated size is known and within `limit` (BROADCAST_LIMIT)."""
+    limit = BROADCAST_LIMIT if limit is None else limit
     size = estimated_bytes(df)
     if size is not None and size <= limit:
         return F.broadcast(df)
