@@ -19,6 +19,7 @@ JOBS = [
     analytics.year_over_year_salon_growth, analytics.staff_cost_vs_revenue, analytics.service_demand_by_month,
     analytics.product_consumption_by_salon, analytics.customer_lifetime_summary, analytics.customer_revisit_interval,
     analytics.employee_home_salon_share, analytics.salon_new_customer_share, analytics.customer_churn_by_cohort,
+    analytics.employee_weekly_hours,
     quality.customer_rut_audit, quality.primary_key_audit, quality.foreign_key_audit,
     quality.overlapping_bookings_by_employee, quality.late_entered_appointments, quality.duplicate_customer_identities,
     sampling.approx_distinct_customers_by_salon_month, sampling.approx_visit_duration_quantiles,

@@ -591,3 +591,43 @@ SELECT strftime(primera, '%Y-%m') AS cohorte, CAST(count(*) AS BIGINT) AS client
        CAST(sum(CASE WHEN date_diff('day', ultima, r.ref) > 365 THEN 1 ELSE 0 END) AS DOUBLE) / count(*)
          AS proporcion_perdidos
 FROM p, r GROUP BY 1"""
+
+
+def employee_weekly_hours(spark: SparkSession, root: str, limit_hours: float = 40.0) -> DataFrame:
+    """Per employee and Monday-starting week: hours booked, overlaps merged, and hours above a limit.
+
+    Appointments with the end after the start are merged per employee and day into
+    blocks of overlapping time (a window over one employee-day, ordered by start), so
+    double-booked time counts once. Salons do not matter; the employee need not exist in
+    empleados.
+    """
+    a = distinct_appointments(
+        read_table(spark, root, "cita").select("id_cita", "id_emple", "fecha_cita", "hora_inicio", "hora_fin"),
+        F.col("hora_fin") > F.col("hora_inicio"),
+    )
+    day = Window.partitionBy("id_emple", "fecha_cita").orderBy("hora_inicio", "hora_fin", "id_cita")
+    reach = F.max("hora_fin").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    starts = a.withColumn("_new", F.when(reach.isNull() | (F.col("hora_inicio") > reach), 1).otherwise(0))
+    blocks = starts.withColumn("_block", F.sum("_new").over(day.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = blocks.groupBy("id_emple", "fecha_cita", "_block").agg(
+        (F.max("hora_fin") - F.min("hora_inicio")).alias("_seconds")
+    )
+    weekly = merged.groupBy("id_emple", F.date_trunc("week", "fecha_cita").cast("date").alias("semana")).agg(
+        (F.sum("_seconds") / 3600.0).alias("horas_reservadas")
+    )
+    over = F.greatest(F.col("horas_reservadas") - F.lit(float(limit_hours)), F.lit(0.0))
+    return weekly.select("id_emple", "semana", F.col("horas_reservadas").cast("double"),
+                         over.cast("double").alias("horas_sobre_limite"))
+
+
+EMPLOYEE_WEEKLY_HOURS_SQL = """WITH a AS (SELECT DISTINCT id_cita, id_emple, fecha_cita, hora_inicio, hora_fin FROM cita
+           WHERE hora_fin > hora_inicio),
+r AS (SELECT *, max(hora_fin) OVER (PARTITION BY id_emple, fecha_cita ORDER BY hora_inicio, hora_fin, id_cita
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM a),
+b AS (SELECT *, sum(CASE WHEN reach IS NULL OR hora_inicio > reach THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY id_emple, fecha_cita ORDER BY hora_inicio, hora_fin, id_cita
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS blk FROM r),
+m AS (SELECT id_emple, fecha_cita, max(hora_fin) - min(hora_inicio) AS s FROM b GROUP BY id_emple, fecha_cita, blk),
+w AS (SELECT id_emple, CAST(date_trunc('week', fecha_cita) AS DATE) AS semana, sum(s) / 3600.0 AS h FROM m GROUP BY ALL)
+SELECT id_emple, semana, CAST(h AS DOUBLE) AS horas_reservadas, CAST(greatest(h - 40.0, 0.0) AS DOUBLE) AS horas_sobre_limite
+FROM w"""
