@@ -102,22 +102,31 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
         return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of `size` consecutive words within one text, and the position each begins at."""
+def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` words from each position on, also across the ends of texts."""
     n = len(hashes)
     if n < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     with np.errstate(over="ignore"):
         up, down = powers(n)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(hashes * up, out=total[1:])
-        windows = (total[size:] - total[:-size]) * down[: n - size + 1]
-    whole = np.ones(n + 1, bool)
-    for end in range(1, size):  # windows that would run past the end of their text
-        past = first[1:] - end
-        whole[past[past >= 0]] = False
-    at = np.flatnonzero(whole[: n - size + 1])
-    return windows[at], at
+        return (total[size:] - total[:-size]) * down[: n - size + 1]
+
+
+def window_starts(first: np.ndarray, size: int) -> np.ndarray:
+    """Positions at which `size` consecutive words of one text begin."""
+    n = int(first[-1])
+    if n < size:
+        return np.zeros(0, np.int64)
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(n)
+    return np.flatnonzero(left >= size)
+
+
+def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of `size` consecutive words within one text, and the position each begins at."""
+    at = window_starts(first, size)
+    return rolling(hashes, size)[at], at
 
 
 def mix(values: np.ndarray) -> np.ndarray:
