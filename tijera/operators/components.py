@@ -1,11 +1,9 @@
-"""Connected components of records linked through shared group keys.
-
-Links are given as memberships (record, group key): two records are linked when they
-share a key. Instead of emitting every pair inside a group, labels flow through the
-bipartite record-key graph: each key takes the smallest label of its records, each
-record the smallest label of its keys, until nothing changes. Every round is two
-aggregations (map-side combined, so a huge group is reduced before the shuffle) and a
-checkpoint that cuts the lineage.
+"""Connected components of linked records.
+
+Links shrink to stars in turns. In one turn every record hands its larger neighbours over to the smallest record
+it knows, in the other its smaller ones. Distances to the smallest record of a component halve or so each time, so
+even long chains need few rounds. Each round is an aggregation that finds the smallest neighbour, a join that uses
+it, and a checkpoint that cuts the lineage; no record's neighbours are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -16,26 +14,37 @@ from pyspark.sql import functions as F
 from tijera.sources.tables import checkpoint_base
 
 
-def min_label_components(memberships: DataFrame, node: str = "node", key: str = "gkey", max_rounds: int = 100) -> DataFrame:
-    """(node, label) where label is the smallest node id of the node's component.
+def _digest(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, label) for every linked node, where label is the smallest node of its component."""
+    checkpoint_base(links.sparkSession)
+    pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    stars = pairs.where("a > b").distinct().checkpoint()
+    before, after = None, _digest(stars)
+    while before != after:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a")
+        small = small.select("a", F.col("m").alias("b")).unionByName(small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        stars = small.distinct().checkpoint()
+        before, after = after, _digest(stars)
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
+
+
+def min_label_components(memberships: DataFrame, node: str = "node", key: str = "gkey") -> DataFrame:
+    """(node, label) for records that are linked when they share a key; label is the component's smallest node.
 
-    Only nodes with at least one membership appear; callers add singletons.
+    Each record is linked to the smallest one of its key, so no pairs within a key are made. Only nodes with at
+    least one membership appear; callers add singletons.
     """
-    spark = memberships.sparkSession
-    checkpoint_base(spark)
-    m = memberships.select(F.col(node).alias("node"), F.col(key).alias("gkey")).distinct().checkpoint()
-    labels = m.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = m.join(labels, "node").groupBy("gkey").agg(F.min("label").alias("klabel"))
-        proposed = m.join(key_labels, "gkey").groupBy("node").agg(F.min("klabel").alias("new"))
-        nxt = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("new", "label")).alias("label"),
-                    (F.col("new") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        changed = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("node", node)
-    raise RuntimeError("components did not converge")
+    m = memberships.select(F.col(node).alias("node"), F.col(key).alias("gkey"))
+    first = m.groupBy("gkey").agg(F.min("node").alias("first"))
+    labels = connected_components(m.join(first, "gkey").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    nodes = m.select("node").distinct().join(labels, "node", "left")
+    return nodes.select(F.col("node").alias(node), F.coalesce("label", "node").alias("label"))
