@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from tijera.operators.joins import estimated_bytes
 
-# Stored bytes of documents for each part, at most; parts also number a few for each shuffle partition.
-PART_BYTES = 4 << 20
-PARTS_PER_PARTITION = 4
-BUCKETS_PER_PARTITION = 2
+# Stored bytes of documents for each part, and parts for each bucket; small inputs still get the least numbers.
+PART_BYTES = 2 << 20
+PARTS_PER_BUCKET = 4
+LEAST_PARTS, LEAST_BUCKETS = 64, 32
+# The part number of a row that holds a bucket's own sums.
+SUMS = -1
 
 ANSWER = "part int, round int, bucket int, totals binary, known long, total long"
 QUESTION = "bucket int, part int, round int, keys binary, counts binary"
@@ -28,10 +30,19 @@ QUESTION = "bucket int, part int, round int, keys binary, counts binary"
 Keys = Callable[[pa.Table, list], tuple[np.ndarray, np.ndarray]]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers as bytes, all first bytes before all second ones and so on: small ones then compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
 def in_parts(docs: DataFrame) -> DataFrame:
     """Spread rows (which need a column `text`) over parts by a hash of their content."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(PARTS_PER_PARTITION * partitions, (estimated_bytes(docs) or 0) // PART_BYTES)
+    parts = max(LEAST_PARTS, (estimated_bytes(docs) or 0) // PART_BYTES)
     number = F.pmod(F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind]), F.lit(parts)).cast("int")
     return docs.withColumn("part", number).repartition(partitions, "part")
 
@@ -47,14 +58,14 @@ def distinct_counts(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple
 class Reply:
     """The corpus-wide totals of a part's keys, in the keys' order.
 
-    `known` and `total` are, over all even keys of the corpus with a count, their number and the sum of counts.
+    `known` and `total` are, over all even keys of the corpus with a count, their number and the sum of counts,
+    if they were asked for.
     """
 
     def __init__(self, answers: list[dict]):
         answers = sorted(answers, key=lambda a: a["bucket"])
-        self.totals = np.concatenate([np.frombuffer(a["totals"], np.int64) for a in answers])
-        self.known = sum(a["known"] for a in answers)
-        self.total = sum(a["total"] for a in answers)
+        self.totals = np.concatenate([unpacked(a["totals"]) for a in answers]).astype(np.int64)
+        self.known, self.total = answers[0]["known"], answers[0]["total"]
 
 
 def replies(answers: pa.Table) -> list[Reply]:
@@ -62,12 +73,13 @@ def replies(answers: pa.Table) -> list[Reply]:
     return [Reply([a for a in rows if a["round"] == k]) for k in range(1 + max(a["round"] for a in rows))] if rows else []
 
 
-def ask(parts: DataFrame, keys: Keys, answers: DataFrame | None = None, turn: int = 0) -> DataFrame:
+def ask(parts: DataFrame, keys: Keys, answers: DataFrame | None = None, turn: int = 0, sums: bool = False) -> DataFrame:
     """Corpus-wide totals of the keys that `keys` derives from each part's rows and the answers of earlier rounds.
 
     `keys` returns distinct ascending hashes and their counts in the part. It must not depend on the order of rows.
+    With `sums`, each answer also carries the sums over the corpus (see Reply).
     """
-    buckets = BUCKETS_PER_PARTITION * int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(LEAST_BUCKETS, (estimated_bytes(parts) or 0) // (PART_BYTES * PARTS_PER_BUCKET))
     edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
 
     def question(rows: pa.Table, earlier: list) -> pa.Table:
@@ -75,32 +87,39 @@ def ask(parts: DataFrame, keys: Keys, answers: DataFrame | None = None, turn: in
             return pa.table({"bucket": pa.array([], pa.int32()), "part": pa.array([], pa.int32()), "round": pa.array([], pa.int32()), "keys": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())})
         found, counts = keys(rows, earlier)
         cuts = [0, *np.searchsorted(found, edges).tolist(), len(found)]
-        spans = list(zip(cuts[:-1], cuts[1:]))
+        spans = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        steps = lambda sorted_keys: np.diff(sorted_keys, prepend=np.uint64(0))
         return pa.table({
-            "bucket": pa.array(range(buckets), pa.int32()), "part": pa.array([rows["part"][0].as_py()] * buckets, pa.int32()),
-            "round": pa.array([turn] * buckets, pa.int32()), "keys": pa.array([found[a:b].tobytes() for a, b in spans], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in spans], pa.binary()),
+            "bucket": pa.array([k for k, _, _ in spans], pa.int32()), "part": pa.array([rows["part"][0].as_py()] * len(spans), pa.int32()),
+            "round": pa.array([turn] * len(spans), pa.int32()), "keys": pa.array([packed(steps(found[a:b])) for _, a, b in spans], pa.binary()),
+            "counts": pa.array([packed(counts[a:b]) for _, a, b in spans], pa.binary()),
         })
 
     def add_up(rows: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, np.uint64) for x in rows["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.int64) for x in rows["counts"].to_pylist()])
+        sent = [np.cumsum(unpacked(x), dtype=np.uint64) for x in rows["keys"].to_pylist()]
+        counts = np.concatenate([unpacked(x) for x in rows["counts"].to_pylist()])
         distinct, place = np.unique(np.concatenate(sent), return_inverse=True)
-        sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
-        even = (distinct & np.uint64(1) == 0) & (sums > 0)
-        totals, ends = sums[place], np.cumsum([len(x) for x in sent])
-        n = len(rows)
+        counts = np.bincount(place, counts, len(distinct)).astype(np.int64)
+        even = (distinct & np.uint64(1) == 0) & (counts > 0)
+        totals, ends = counts[place], np.cumsum([len(x) for x in sent])
+        bucket = rows["bucket"][0].as_py()
         return pa.table({
-            "part": rows["part"], "round": rows["round"], "bucket": rows["bucket"],
-            "totals": pa.array([totals[b - len(x) : b].tobytes() for x, b in zip(sent, ends.tolist())], pa.binary()),
-            "known": pa.array([int(even.sum())] * n), "total": pa.array([int(sums[even].sum())] * n),
+            "part": pa.array([*rows["part"].to_pylist(), SUMS], pa.int32()), "round": pa.array([turn] * (len(rows) + 1), pa.int32()),
+            "bucket": pa.array([bucket] * (len(rows) + 1), pa.int32()),
+            "totals": pa.array([*[packed(totals[b - len(x) : b]) for x, b in zip(sent, ends.tolist())], b""], pa.binary()),
+            "known": pa.array([*[None] * len(rows), int(even.sum())], pa.int64()), "total": pa.array([*[None] * len(rows), int(counts[even].sum())], pa.int64()),
         })
 
     if answers is None:
         questions = parts.groupBy("part").applyInArrow(lambda rows: question(rows, []), QUESTION)
     else:
         questions = parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda rows, known: question(rows, replies(known)), QUESTION)
-    return questions.groupBy("bucket").applyInArrow(add_up, ANSWER)
+    added = questions.groupBy("bucket").applyInArrow(add_up, ANSWER)
+    own = added.where(F.col("part") != SUMS)
+    if not sums:
+        return own
+    corpus = added.where(F.col("part") == SUMS).agg(F.sum("known").alias("known"), F.sum("total").alias("total"))
+    return own.drop("known", "total").crossJoin(F.broadcast(corpus))
 
 
 def answer(parts: DataFrame, answers: DataFrame, work: Callable[[pa.Table, list[Reply]], pa.Table], schema) -> DataFrame:

@@ -129,7 +129,7 @@ def score(
             "train_tokens": np.full(len(table), automaton.tokens), "base_score": add(alone), "score": add(probability),
         })
 
-    answers = cc.ask(parts, lambda table, _: counted(table)[1:])
+    answers = cc.ask(parts, lambda table, _: counted(table)[1:], sums=True)
     scored = cc.answer(parts, answers, traverse, T.StructType([rows.schema["row"], *added]))
     return scored.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(keep)], *added.names)
 

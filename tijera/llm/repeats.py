@@ -94,11 +94,7 @@ def find_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None = N
         words = levels.words
         gone = tx.covered(len(words), levels.alive, passage) if len(words) else np.zeros(0, bool)
         removed = tx.per_text(gone, words.first)
-        texts = []
-        for i in range(len(table)):
-            own = slice(words.first[i], words.first[i + 1])
-            texts.append(b" ".join(w for w, g in zip(words.array[own].to_pylist(), gone[own].tolist()) if not g).decode())
-        return pa.table({"row": table["row"], "n_words": pa.array(words.counts), "n_removed": pa.array(removed), "kept_text": pa.array(texts, pa.string())})
+        return pa.table({"row": table["row"], "n_words": pa.array(words.counts), "n_removed": pa.array(removed), "kept_text": tx.join_words(words, ~gone)})
 
     schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL("n_words long, n_removed long, kept_text string")])
     found = cc.answer(parts, answers, remove, schema)

@@ -162,16 +162,11 @@ def mask_secrets(docs: DataFrame, samples: DataFrame | None = None, text: str =
     ])
 
 
-def span_list(spans):
-    """Spans as text: kind:start:end, joined by commas."""
-    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-
-
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """For every document the credentials in it: numbers by kind, a digest of those by pattern, and all spans."""
     found = find_secrets(tx.read_documents(spark, root), keep=["doc_id"])
     of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     fixed = F.filter("secrets", lambda s: s["kind"] != "random")
     return found.select(
-        "doc_id", of("assign"), of("access"), of("hex"), F.sha2(span_list(fixed), 256).alias("base_sha256"), span_list("secrets").alias("spans")
+        "doc_id", of("assign"), of("access"), of("hex"), F.sha2(tx.span_list(fixed), 256).alias("base_sha256"), tx.span_list("secrets").alias("spans")
     )

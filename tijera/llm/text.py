@@ -102,6 +102,22 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
         return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """The words to keep of each text, joined by single spaces."""
+    at = np.flatnonzero(keep)
+    size = words.end[at] - words.start[at]
+    text = words.text_of[at]
+    spaced = size + 1
+    if len(at):
+        spaced[np.append(text[1:] != text[:-1], True)] -= 1  # no space after a text's last word
+    ends, total = np.cumsum(spaced), np.cumsum(size)
+    joined = np.full(ends[-1] if len(at) else 0, 0x20, np.uint8)
+    byte = np.arange(total[-1] if len(at) else 0)
+    joined[byte + np.repeat(ends - spaced - total + size, size)] = words.data[byte + np.repeat(words.start[at] - total + size, size)]
+    bounds = np.append(0, ends)[np.searchsorted(text, np.arange(len(words.first)))]
+    return pa.Array.from_buffers(pa.large_string(), len(words.first) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)]).cast(pa.string())
+
+
 def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the `size` words from each position on, also across the ends of texts."""
     n = len(hashes)
@@ -214,13 +230,19 @@ def merged(spans, first: str, last: str):
     return F.when(F.size(pairs) > 0, F.aggregate(pairs, none, add)).otherwise(none)
 
 
-def replace_spans(text: Column, spans: Column, filler: str) -> Column:
-    """`text` with each of its ordered, disjoint (start, end) spans replaced; offsets count code points."""
+def span_list(spans):
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def replace_each(text: Column, spans: Column) -> Column:
+    """`text` with each span (start, end, word) replaced by its word. Offsets count code points and spans are in order;
+    of two that overlap, the later one counts only from where the earlier one ends."""
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        return F.struct(span["end"].cast("long").alias("at"), F.concat(done["out"], kept, F.lit(filler)).alias("out"))
+        kept = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
+        return F.struct(F.greatest(span["end"], done["at"]).alias("at"), F.concat(done["out"], kept, span["word"]).alias("out"))
 
     def finish(done: Column) -> Column:
         return F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
@@ -228,5 +250,10 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, finish)).otherwise(text)
 
 
+def replace_spans(text: Column, spans: Column, filler: str) -> Column:
+    """`text` with each of its ordered, disjoint (start, end) spans replaced by `filler`."""
+    return replace_each(text, F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(filler).alias("word"))))
+
+
 def read_documents(spark, root: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
