@@ -25,10 +25,12 @@ SHINGLE = 5
 TREES = 24
 LONGEST_PREFIX = 8
 RECALL = 0.995
+# Prefix lengths (0 the long one, 1 the short one) of the rounds in which texts face one other for each prefix.
+DRAWS = [0, 1, 1]
 # Identifiers that may be broadcast to pick texts for verification, at 8 bytes each.
 MOST_BROADCAST_IDS = 1_000_000
 
-SIGNATURE = "copy binary, prefixes array<long>"
+SIGNATURE = "copy binary, size long, prefixes array<long>"
 
 
 def prefix_length(similarity: float, trees: int, longest: int, recall: float) -> int:
@@ -55,8 +57,11 @@ def signer(trees: int, lengths: list[int]):
         windows, at = tx.window_hashes(hashes, words.first, SHINGLE)
         alone = np.array([int.from_bytes(digests[i][:8], "little") for i in short], np.uint64)
         shingles, owner = np.concatenate([windows, alone]), np.concatenate([words.text_of[at], short])
-        order = np.argsort(owner, kind="stable")
-        shingles, first = tx.mix(shingles[order]), np.searchsorted(owner[order], full)
+        order = np.lexsort((shingles, owner))
+        shingles, owner = shingles[order], owner[order]
+        fresh = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))[: len(order)]
+        size = np.bincount(owner[fresh], minlength=len(texts))
+        shingles, first = tx.mix(shingles), np.searchsorted(owner, full)
         out = np.zeros((len(texts), len(lengths) * trees), np.int64)
         if len(full):
             with np.errstate(over="ignore"):
@@ -68,7 +73,7 @@ def signer(trees: int, lengths: list[int]):
                         for i, length in enumerate(lengths):
                             if k + 1 == length:
                                 out[full, i * trees + tree] = prefix.view(np.int64)
-        return {"copy": pa.array(digests, pa.binary()), "prefixes": tx.list_of(pa.array(out.ravel()), np.full(len(texts), out.shape[1]))}
+        return {"copy": pa.array(digests, pa.binary()), "size": pa.array(size), "prefixes": tx.list_of(pa.array(out.ravel()), np.full(len(texts), out.shape[1]))}
 
     return work
 
@@ -130,22 +135,29 @@ def find_near_duplicates(
     texts = rows.select("id", "text")
 
     copies = rows.where("copy is not null").groupBy("copy").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min_by("key", "id").alias("key")).checkpoint()
-    distinct = rows.select("id", "prefixes").join(copies.select("id"), "id", "left_semi")
-    leaves = lambda level: distinct.select("id", F.explode(F.slice("prefixes", level * trees + 1, trees)).alias("prefix"))
-
-    # Long prefixes: each text against the first one below its prefix.
-    long = leaves(0)
-    leader = long.groupBy("prefix").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").select("prefix", "b")
-    links = _verified(long.join(leader, "prefix").where("id > b").select(F.col("id").alias("a"), "b"), texts, least)
-
-    # Short prefixes: pairs from different classes. In each prefix one class holds most texts; all others face everyone.
-    together = connected_components(links).withColumnRenamed("node", "id")
-    short = leaves(1).join(together, "id", "left").select("id", "prefix", F.coalesce("label", "id").alias("label"))
+    distinct = rows.select("id", "size", "prefixes").join(copies.select("id"), "id", "left_semi")
+    leaves = lambda level: distinct.select("id", "size", F.explode(F.slice("prefixes", level * trees + 1, trees)).alias("prefix"))
+
+    # First each text faces one text for each prefix, drawn anew each round, at long and then at short prefixes.
+    links, together = None, copies.select("id", F.col("id").alias("label"))
+    for turn, level in enumerate(DRAWS):
+        labelled = leaves(level).join(together, "id", "left").select("id", "prefix", F.coalesce("label", "id").alias("label"))
+        drawn = F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn)))
+        drawn = labelled.groupBy("prefix").agg(drawn.alias("one"), F.min("label").alias("least"), F.max("label").alias("last")).where("least < last")
+        faced = labelled.join(drawn, "prefix").where("label <> one.label")
+        found = _verified(faced.select(F.greatest("id", "one.id").alias("a"), F.least("id", "one.id").alias("b")), texts, least)
+        links = found if links is None else links.unionByName(found)
+        together = connected_components(links).withColumnRenamed("node", "id")
+
+    # Then pairs from different classes. In each prefix one class holds most texts; all others face everyone.
+    short = leaves(1).join(together, "id", "left").select("id", "size", "prefix", F.coalesce("label", "id").alias("label"))
     held = short.groupBy("prefix", "label").agg(F.count("*").alias("n"))
     mixed = held.groupBy("prefix").agg(F.max_by("label", F.struct("n", "label")).alias("most"), F.count("*").alias("classes")).where("classes > 1").select("prefix", "most")
     mixed = short.join(mixed, "prefix").checkpoint()
-    others = mixed.where("label <> most").select("prefix", F.col("id").alias("other"), F.col("label").alias("other_label"))
-    faced = mixed.join(others, "prefix").where("label <> other_label and (label = most or id < other)")
+    others = mixed.where("label <> most").select("prefix", F.col("id").alias("other"), F.col("label").alias("other_label"), F.col("size").alias("other_size"))
+    # Sets can only be that similar if the smaller one has at least that share of the larger one's size.
+    near = F.least("size", "other_size") >= least * F.greatest("size", "other_size")
+    faced = mixed.join(others, "prefix").where("label <> other_label and (label = most or id < other)").where(near)
     more = _verified(faced.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")), texts, least)
 
     links = links.unionByName(more).distinct()

@@ -108,12 +108,10 @@ def disclosing_terms(rows: DataFrame) -> DataFrame:
     after = F.substring(F.col("text"), (F.col("e.end") + 1).cast("int"), F.lit(CONTEXT))
     near = near.select("id", F.xxhash64(F.lower("e.value")).alias("entity"), F.concat_ws(" ", before, after).alias("context"))
     of_entity = near.groupBy("entity").agg(F.count_distinct("id").alias("n_entity"))
-    # An address in one place alone can't have the support that a term needs.
     near = near.select("id", "entity", F.xxhash64("context").alias("place"), F.explode(terms(F.col("context"))).alias("term"))
     met = near.groupBy("term", "entity").agg(F.count_distinct("id").alias("n_both"), F.count_distinct("place").alias("places"))
     met = met.where(F.col("places") >= SUPPORT).checkpoint()
-    wanted = _small(met.select("term").distinct())
-    of_term = rows.select(F.explode(terms(F.col("text"))).alias("term")).join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    of_term = rows.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.log(F.lit(float(documents + 1)) / F.col("n_entity"))
     shared = F.log(F.col("n_both") * F.lit(float(documents + 1)) / (F.col("n_entity") * F.col("n_term")))
     known = met.join(of_term, "term").join(of_entity, "entity").withColumn("disclosure", F.least(F.lit(1.0), shared / information))
