@@ -21,6 +21,8 @@ from tijera.operators.joins import estimated_bytes
 PART_BYTES = 2 << 20
 PARTS_PER_BUCKET = 4
 LEAST_PARTS, LEAST_BUCKETS = 64, 32
+# The planner gives this size or more to tables that it knows nothing of.
+UNKNOWN_BYTES = 1 << 60
 # The part number of a row that holds a bucket's own sums.
 SUMS = -1
 
@@ -30,6 +32,14 @@ QUESTION = "bucket int, part int, round int, keys binary, counts binary"
 Keys = Callable[[pa.Table, list], tuple[np.ndarray, np.ndarray]]
 
 
+def stored_bytes(docs: DataFrame) -> int:
+    """The size of a table of texts by the planner's estimate, or by measure where the planner has none."""
+    size = estimated_bytes(docs)
+    if size is None or size >= UNKNOWN_BYTES:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return size
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers as bytes, all first bytes before all second ones and so on: small ones then compress well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -42,7 +52,7 @@ def unpacked(data: bytes) -> np.ndarray:
 def in_parts(docs: DataFrame) -> DataFrame:
     """Spread rows (which need a column `text`) over parts by a hash of their content."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(LEAST_PARTS, (estimated_bytes(docs) or 0) // PART_BYTES)
+    parts = max(LEAST_PARTS, stored_bytes(docs) // PART_BYTES)
     number = F.pmod(F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind]), F.lit(parts)).cast("int")
     return docs.withColumn("part", number).repartition(partitions, "part")
 
@@ -79,7 +89,7 @@ def ask(parts: DataFrame, keys: Keys, answers: DataFrame | None = None, turn: in
     `keys` returns distinct ascending hashes and their counts in the part. It must not depend on the order of rows.
     With `sums`, each answer also carries the sums over the corpus (see Reply).
     """
-    buckets = max(LEAST_BUCKETS, (estimated_bytes(parts) or 0) // (PART_BYTES * PARTS_PER_BUCKET))
+    buckets = max(LEAST_BUCKETS, stored_bytes(parts) // (PART_BYTES * PARTS_PER_BUCKET))
     edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
 
     def question(rows: pa.Table, earlier: list) -> pa.Table:

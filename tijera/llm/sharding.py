@@ -40,7 +40,7 @@ def split_points(keys: DataFrame, ranges: int) -> list[float]:
         reached += weight
         if reached >= step * (len(points) + 1) and (not points or key > points[-1]):
             points.append(key)
-    return [float("-inf"), *points, float("inf")]
+    return [float("-inf"), *(points or [0.0]), float("inf")]
 
 
 def deal(sizes: list[tuple[int, int, int, int]], shards: int) -> list[tuple[int, int, int, int]]:
