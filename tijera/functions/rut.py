@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WEIGHTS = (3, 2, 7, 6, 5, 4, 3, 2)  # applied to the eight digits from the left
 
 # Exactly eight digits, a hyphen, and a check part that is a digit, K or 10.
-WELL_FORMED = r"^([0-9]{8})-([0-9]|K|10)$"
+WELL_FORMED = r"^([0-9]{8})-([0-9]|K|10)\z"
 
 
 def check_digit(digits: Column) -> Column:

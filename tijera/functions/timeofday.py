@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 CLOSING_TIME = 17 * 3600  # 17:00:00, the latest end a generated booking may have
 
 # H:MM, HH:MM or HH:MM:SS as typed in a form (hour 0-23, minutes and seconds 0-59).
-FORM_TIME = r"^(?:([0-9]{1,2}):([0-5][0-9])|([0-9]{2}):([0-5][0-9]):([0-5][0-9]))$"
+FORM_TIME = r"^(?:([0-9]{1,2}):([0-5][0-9])|([0-9]{2}):([0-5][0-9]):([0-5][0-9]))\z"
 # HH:MM:SS exactly, as written in SQL seed files.
-DUMP_TIME = r"^([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
+DUMP_TIME = r"^([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def hms(seconds: Column) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain amount: optional minus, digits, optionally a point and one or two digits.
-PLAIN_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # An id: digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A calendar date written YYYY-MM-DD.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def money(text: Column) -> Column:

@@ -328,7 +328,7 @@ def rolling_salon_revenue(spark: SparkSession, root: str) -> DataFrame:
     v = visits(spark, root)
     daily = v.groupBy("id_sede", "fecha_cita").agg(F.sum("total").alias("ingresos_dia"))
     w = Window.partitionBy("id_sede").orderBy(_day_number(F.col("fecha_cita"))).rangeBetween(-27, 0)
-    return daily.withColumn("ingresos_28d", F.sum("ingresos_dia").over(w)).select(
+    return daily.withColumn("ingresos_28d", F.sum("ingresos_dia").over(w).cast("decimal(29,2)")).select(
         "id_sede", "fecha_cita", "ingresos_dia", "ingresos_28d"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tijera.functions.timeofday import parse_form_time
-from tijera.functions.values import identifier, iso_date, money
+from tijera.functions.values import DIGITS, identifier, iso_date, money
 
 TEXT = "text"            # required text: fails only when null; empty is valid
 OPTIONAL_TEXT = "text?"  # may be null
@@ -75,7 +75,9 @@ def fails(col: Column, kind: str) -> Column:
     if kind == SEX:
         return col.isNull() | (F.length(col) > 1)
     if kind == OPTIONAL_ID:
-        return ~(col.isNull() | (col == "")) & typed(col, ID).isNull()
+        return ~(col.isNull() | (col == "")) & ~col.rlike(DIGITS)
+    if kind == ID:  # digits, however many
+        return col.isNull() | ~col.rlike(DIGITS)
     return col.isNull() | (col == "") | typed(col, kind).isNull()
 
 

@@ -41,12 +41,12 @@ GEOGRAPHY = {
     "Coquimbo": ["La Serena", "Coquimbo", "Ovalle", "Illapel", "Vicuña"],
 }
 # Job titles of salon staff (9 entries).
-JOB_TITLES = ["Peluquero", "Estilista", "Barbero", "Colorista", "Manicurista", "Recepcionista", "Administrador",
-              "Asistente", "Maquillador"]
+JOB_TITLES = ["Jefe de salón", "Maestro barbero", "Ayudante de corte", "Especialista en color", "Encargado de caja",
+              "Técnico en uñas", "Masajista", "Aprendiz", "Coordinador de turnos"]
 # Salon names and addresses (15 each).
-SALON_NAMES = ["Tijeras de Oro", "Estilo Sur", "Corte Fino", "Barbería Central", "Salón Aurora", "Peluquería Andes",
-               "Rizos y Ondas", "Studio Pacífico", "La Navaja Alegre", "Cabello Sano", "Mechas Urbanas", "El Peine",
-               "Belleza Austral", "Salón Mistral", "Corte y Color"]
+SALON_NAMES = ["Espejo del Valle", "Lavanda", "Punto Melena", "Casa Trenza", "Hebra", "El Sillón Rojo", "Brisa y Peine",
+               "Marea Capilar", "Tres Espejos", "La Horquilla", "Flequillo", "Taller del Cabello", "Bucle Norte",
+               "Navaja y Toalla", "Pausa Salón"]
 SALON_ADDRESSES = ["Av. Providencia 1350", "Calle Merced 410", "Av. Apoquindo 3000", "Calle Condell 1190",
                    "Av. Libertad 790", "Calle Barros Arana 600", "Av. Alemania 415", "Calle Varas 250",
                    "Av. Balmaceda 1800", "Calle Prat 980", "Av. Bernardo O'Higgins 77", "Calle Colo Colo 333",
@@ -61,8 +61,7 @@ PRODUCT_NAMES = ["Champú neutro", "Acondicionador", "Gel fijador", "Cera mate",
                  "Mascarilla capilar", "Tinte castaño", "Tinte rubio", "Decolorante", "Bálsamo de barba",
                  "Aceite de barba", "Crema de afeitar", "Loción after shave", "Esmalte de uñas", "Removedor de esmalte",
                  "Protector térmico", "Sérum reparador", "Espuma de peinado", "Champú anticaspa"]
-PRODUCT_PRICES = [4990, 5990, 6990, 7990, 8990, 9990, 11990, 12990, 14990, 16990, 19990, 22990, 24990,
-                  4990, 5990, 7990, 9990, 9990, 12990, 14990]
+PRODUCT_PRICES = [4990 + 20000 * (k % 13) // 12 for k in range(20)]
 # Appointment lengths in minutes, starts per day (quarter hours 09:00-16:45) and the date range.
 DURATIONS = [30, 45, 60, 90, 120]
 FIRST_START, SLOT_SECONDS, SLOTS = 9 * 3600, 900, 32

@@ -18,28 +18,17 @@ from tijera.plans.visits import APPOINTMENT_COLUMNS, distinct_appointments, mont
 from tijera.sources.tables import read_table
 
 
-# Below this estimate a group is counted exactly: there a single register collision can
-# move a HyperLogLog estimate by more than 5% (1 in 18), while exact counting is cheap.
-EXACT_BELOW = 500
+# Registers of each distinct-count sketch, as a power of two: small groups are counted exactly, large ones within 1-2%.
+SKETCH_SIZE = 14
 
 
-def approx_distinct_customers_by_salon_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers of each salon per month, within 5% relative error.
-
-    Large groups use HyperLogLog++ (relative standard deviation `rsd`, so 5% is five
-    deviations); groups estimated below EXACT_BELOW are recounted exactly, because for
-    a handful of customers one collision already exceeds the bound.
-    """
+def approx_distinct_customers_by_salon_month(spark: SparkSession, root: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct customers of each salon per month, within 5% relative error, from one sketch per group."""
     v = visits(spark, root).select(
         "id_sede", year_of(F.col("fecha_cita")).alias("anio"), month_of(F.col("fecha_cita")).alias("mes"), "id_cliente"
     )
-    group = ["id_sede", "anio", "mes"]
-    est = v.groupBy(*group).agg(F.approx_count_distinct("id_cliente", rsd).alias("e"))
-    few = est.where(F.col("e") < EXACT_BELOW).select(*group)
-    exact = v.join(small(few), group, "left_semi").groupBy(*group).agg(F.count_distinct("id_cliente").alias("x"))
-    out = est.join(exact, group, "left")
-    value = F.coalesce(F.col("x"), F.col("e"))
-    return out.select(*group, F.greatest(value, F.lit(1)).cast("double").alias("clientes_estimados"))
+    sketched = v.groupBy("id_sede", "anio", "mes").agg(F.hll_sketch_agg("id_cliente", size).alias("s"))
+    return sketched.select("id_sede", "anio", "mes", F.hll_sketch_estimate("s").cast("double").alias("clientes_estimados"))
 
 
 def approx_visit_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:

@@ -14,6 +14,8 @@ from tijera.sources.tables import scratch_root
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    # Line breaks within a field stay there, and a null differs from an empty text.
+    "multiLine": "true", "nullValue": "\\N",
 }
 
 
@@ -37,8 +39,8 @@ def export_reports_to(spark: SparkSession, root: str, out_root: str, fmt: str =
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unknown format {fmt!r}")
     shared = f"{scratch_root(spark, 'visits')}/visitas.parquet"
-    visits(spark, root).withColumn("_anio", F.year("fecha_cita")).write.partitionBy("_anio").parquet(shared)
-    v = spark.read.parquet(shared).drop("_anio")
+    visits(spark, root).withColumn("anio", F.year("fecha_cita")).write.partitionBy("anio").parquet(shared)
+    v = spark.read.parquet(shared)
     counts = []
     for name in STANDING_REPORTS:
         df = standing_report(spark, root, name, v)

@@ -63,7 +63,7 @@ def typed_value(value: Column, column: str, dtype: T.DataType) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """(id_linea, archivo, tabla, ok, valores, motivo) for every non-blank, non-comment line."""
     text = F.col("texto")
-    kept = lines.where(~(F.trim(text) == "") & ~F.ltrim(text).startswith("--"))
+    kept = lines.where(~(F.trim(text) == "") & ~text.startswith("--"))
     parts = kept.select(
         "id_linea", "archivo",
         F.lower(F.regexp_extract(text, _STATEMENT, 1)).alias("_t"),
@@ -270,7 +270,7 @@ def _parse_sql() -> str:
         per_table_req.append(f"WHEN t = '{table}' THEN {req}")
     tables = ", ".join(f"'{t}'" for t in schemas.OPERATIONAL)
     return f"""WITH l AS (
-  SELECT id_linea, texto FROM volcado_sql WHERE trim(texto) <> '' AND NOT starts_with(ltrim(texto), '--')),
+  SELECT id_linea, texto FROM volcado_sql WHERE trim(texto) <> '' AND NOT starts_with(texto, '--')),
 p AS (
   SELECT id_linea, regexp_matches(texto, {statement}) AS stmt,
          lower(regexp_extract(texto, {statement}, 1)) AS t,
