@@ -1,14 +1,14 @@
-"""Join texts whose sets of five-word shingles are similar, with a forest of MinHash prefix tries.
+"""Join texts whose sets of five-word shingles are similar, by MinHash signatures and exact comparison.
 
-Each tree of the forest sorts texts by a signature of MinHash values; texts with a common prefix are candidates.
-The join starts with long prefixes, which only very similar texts share, and links those to the first text of their
-prefix. It then shortens the prefixes to the longest length that reaches the target recall at the similarity sought,
-and pairs only texts that earlier links have not brought together. Every candidate is verified on its whole texts.
+Texts that share a run of MinHash values are candidates, and so is everything that such runs connect. Within each
+connected group all texts of comparable size are compared on their whole sets of shingles, so that no link between
+two of its texts is lost. Large groups are cut into blocks, and each pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,17 @@ from tijera.sources.tables import scratch_root
 
 SIMILARITY = 0.8
 SHINGLE = 5
-# Tries, the longest prefix in each, and the share of similar pairs that must become candidates.
+# Runs of MinHash values for each text, their greatest length, and the share of similar pairs that must share one.
 TREES = 24
 LONGEST_PREFIX = 8
 RECALL = 0.995
-# Prefix lengths (0 the long one, 1 the short one) of the rounds in which texts face one other for each prefix.
-DRAWS = [0, 1, 1]
-# Identifiers that may be broadcast to pick texts for verification, at 8 bytes each.
-MOST_BROADCAST_IDS = 1_000_000
+# Texts, and shingles of all texts, in a block of a large group.
+BLOCK_TEXTS = 1000
+BLOCK_SHINGLES = 1_000_000
+# Shingles that are compared at once.
+COLUMNS = 2048
+# Rows that may be broadcast to pick texts for comparison, at some 60 bytes each.
+MOST_BROADCAST_ROWS = 500_000
 
 SIGNATURE = "copy binary, size long, prefixes array<long>"
 
@@ -41,73 +44,118 @@ def prefix_length(similarity: float, trees: int, longest: int, recall: float) ->
     raise ValueError(f"{trees} trees cannot reach a recall of {recall}")
 
 
-def signer(trees: int, lengths: list[int]):
-    """Gives each text a digest of its words, and for each length and tree a hash of its signature's prefix."""
+def shingle_sets(texts: pa.Array) -> tuple[list[bytes | None], np.ndarray, np.ndarray]:
+    """A digest of each text's words, and the distinct shingles of each text as hashes with the text they are from."""
+    words = tx.split_words(texts)
+    hashes, counts = words.hashes(), words.counts
+    digests = [hashlib.md5(hashes[a:b]).digest() if a < b else None for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
+    # A text shorter than a shingle has one, of all its words.
+    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    windows, at = tx.window_hashes(hashes, words.first, SHINGLE)
+    alone = np.array([int.from_bytes(digests[i][:8], "little") for i in short], np.uint64)
+    shingles, owner = np.concatenate([windows, alone]), np.concatenate([words.text_of[at], short])
+    order = np.lexsort((shingles, owner))
+    shingles, owner = shingles[order], owner[order]
+    fresh = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))[: len(order)]
+    return digests, shingles[fresh], owner[fresh]
+
+
+def signer(trees: int, length: int):
+    """Gives each text a digest of its words, and for each tree a hash of a run of MinHash values."""
     draw = np.random.default_rng(11)
-    longest = max(lengths)
-    factor, offset = (draw.integers(0, 1 << 63, (trees, longest), np.uint64) for _ in range(2))
+    factor, offset = (draw.integers(0, 1 << 63, (trees, length), np.uint64) for _ in range(2))
 
     def work(texts: pa.Array) -> dict[str, pa.Array]:
-        words = tx.split_words(texts)
-        hashes, counts = words.hashes(), words.counts
-        digests = [hashlib.md5(hashes[a:b]).digest() if a < b else None for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
-        full = np.flatnonzero(counts > 0)
-        # A text shorter than a shingle has one, of all its words.
-        short = full[counts[full] < SHINGLE]
-        windows, at = tx.window_hashes(hashes, words.first, SHINGLE)
-        alone = np.array([int.from_bytes(digests[i][:8], "little") for i in short], np.uint64)
-        shingles, owner = np.concatenate([windows, alone]), np.concatenate([words.text_of[at], short])
-        order = np.lexsort((shingles, owner))
-        shingles, owner = shingles[order], owner[order]
-        fresh = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))[: len(order)]
-        size = np.bincount(owner[fresh], minlength=len(texts))
+        digests, shingles, owner = shingle_sets(texts)
+        size = np.bincount(owner, minlength=len(texts))
+        full = np.flatnonzero(size)
         shingles, first = tx.mix(shingles), np.searchsorted(owner, full)
-        out = np.zeros((len(texts), len(lengths) * trees), np.int64)
+        out = np.zeros((len(texts), trees), np.int64)
         if len(full):
             with np.errstate(over="ignore"):
                 for tree in range(trees):
                     prefix = np.full(len(full), tree + 1, np.uint64)
-                    for k in range(longest):
+                    for k in range(length):
                         least = np.minimum.reduceat((shingles * (factor[tree, k] | np.uint64(1)) + offset[tree, k]) >> np.uint64(24), first)
                         prefix = tx.mix(prefix * np.uint64(3) + least)
-                        for i, length in enumerate(lengths):
-                            if k + 1 == length:
-                                out[full, i * trees + tree] = prefix.view(np.int64)
-        return {"copy": pa.array(digests, pa.binary()), "size": pa.array(size), "prefixes": tx.list_of(pa.array(out.ravel()), np.full(len(texts), out.shape[1]))}
+                    out[full, tree] = prefix.view(np.int64)
+        return {"copy": pa.array(digests, pa.binary()), "size": pa.array(size), "prefixes": tx.list_of(pa.array(out.ravel()), np.full(len(texts), trees))}
 
     return work
 
 
-def shingles(text: str) -> set[tuple[bytes, ...]]:
-    words = text.encode().split()
-    return set(zip(*[words[k:] for k in range(SHINGLE)])) if len(words) >= SHINGLE else {tuple(words)}
-
-
-def similarity(a: set, b: set) -> float:
-    shared = len(a & b)
-    return shared / (len(a) + len(b) - shared)
+def similar_pairs(texts: pa.Array, left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a text in `left` and one in `right` whose sets of shingles are at least that similar."""
+    _, shingles, owner = shingle_sets(texts)
+    size = np.bincount(owner, minlength=len(texts))
+    _, column, held = np.unique(shingles, return_inverse=True, return_counts=True)
+    several = held > 1  # a shingle of one text alone is in no intersection
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, int(several.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [begin, begin + COLUMNS])
+        holds = np.zeros((len(texts), COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - begin] = 1
+        shared += holds[left] @ holds[right].T
+    shared = shared.astype(np.float64)
+    i, j = np.nonzero(shared / (size[left][:, None] + size[right] - shared) >= least)
+    return left[i], right[j]
+
+
+def linker(least: float):
+    """Compares the texts of one block with each other, or with those of a second block.
+
+    Returns for each linked text the number of its links, and the first text that these links connect it to.
+    """
 
+    def work(rows: pa.Table) -> pa.Table:
+        ids, second = rows["id"].to_numpy(), rows["second"].to_numpy()
+        if rows["within"][0].as_py():
+            i, j = similar_pairs(rows["text"].combine_chunks(), np.arange(len(ids)), np.arange(len(ids)), least)
+            i, j = i[i < j], j[i < j]
+        else:
+            i, j = similar_pairs(rows["text"].combine_chunks(), np.flatnonzero(~second), np.flatnonzero(second), least)
+        links = np.bincount(np.concatenate([i, j]), minlength=len(ids))
+        label, before = np.arange(len(ids)), None
+        while before is None or (label != before).any():
+            before, low = label.copy(), np.minimum(label[i], label[j])
+            np.minimum.at(label, i, low)
+            np.minimum.at(label, j, low)
+            label = label[label]
+        at = np.flatnonzero(links)
+        return pa.table({"id": ids[at], "other": ids[label[at]], "links": links[at]})
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose whole texts are at least that similar."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct().checkpoint()
-    few = wanted.count() <= MOST_BROADCAST_IDS
-    texts = texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    return work
 
-    def run(batches):
-        for batch in batches:
-            seen, last, keep = None, None, []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                b = b.as_py()
-                if b != seen:
-                    seen, last = b, shingles(b)
-                keep.append(similarity(shingles(a.as_py()), last) >= least)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(run, "a long, b long").checkpoint()
+def _links(groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The links between the texts of each group (columns id, size, label), as `linker` returns them."""
+    parts = lambda: F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    whole = groups.groupBy("label").agg(F.count("*").alias("n"), parts().alias("parts")).where("n > 1")
+    # Similar sets differ in size by a factor of at most 1 / least, so they are on the same level or on adjoining ones.
+    level = F.when(F.col("parts") == 1, 0).otherwise(F.floor(F.log("size") / (1e-6 - math.log(least)))).cast("int")
+    groups = groups.join(whole, "label").select("id", "size", "label", level.alias("level")).checkpoint()
+    levels = groups.groupBy("label", "level").agg(parts().alias("parts"))
+    above = levels.select("label", (F.col("level") - 1).alias("level"), F.col("parts").alias("above"))
+    below = levels.select("label", (F.col("level") + 1).alias("level"), F.col("parts").alias("below"))
+    levels = levels.join(above, ["label", "level"], "left").join(below, ["label", "level"], "left").fillna(0)
+    placed = groups.join(levels, ["label", "level"]).withColumn("block", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("size").checkpoint()
+
+    one, none = F.lit(1), F.expr("cast(array() as array<int>)")
+    others = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - one)).otherwise(none)
+    pair = lambda low, a, high, b, second: F.struct(low.alias("low"), a.alias("a"), high.alias("high"), b.alias("b"), second.alias("second"))
+    own, up, down, block = F.col("level"), F.col("level") + one, F.col("level") - one, F.col("block")
+    pairs = F.concat(
+        F.transform(others("parts"), lambda o: pair(own, F.least(o, block), own, F.greatest(o, block), block > o)),
+        F.transform(others("above"), lambda o: pair(own, block, up, o, F.lit(False))),
+        F.transform(others("below"), lambda o: pair(down, o, own, block, F.lit(True))),
+    )
+    picked = F.broadcast(placed) if placed.count() <= MOST_BROADCAST_ROWS else placed
+    faced = texts.join(picked, "id").select("id", "text", "label", F.explode(pairs).alias("pair")).select("id", "text", "label", "pair.*")
+    faced = faced.withColumn("within", (F.col("low") == F.col("high")) & (F.col("a") == F.col("b")))
+    return faced.groupBy("label", "low", "a", "high", "b").applyInArrow(linker(least), "id long, other long, links long").checkpoint()
 
 
 def find_near_duplicates(
@@ -117,18 +165,17 @@ def find_near_duplicates(
     """Add `class_id`, `n_links` and `first_of_class` to every document.
 
     Texts with at least `least` Jaccard similarity are linked; a class is all texts joined by links, directly or
-    through others, and `class_id` is the key of its first document. `n_links` counts a document's copies and the
-    different texts it was linked to; texts that already share a class are not compared again. Texts without words,
-    null ones included, stay alone. Repeated rows are copies, and null keys are allowed.
+    through others, and `class_id` is the key of its first document. `n_links` counts a document's copies and all
+    different texts that are similar to its own. Texts without words, null ones included, stay alone. Repeated rows
+    are copies, and null keys are allowed.
     """
     spark = docs.sparkSession
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("class_id", "n_links", "first_of_class")]
-    lengths = [longest, prefix_length(least, trees, longest, recall)]
     rows = docs.select(
         F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(keep)], F.lit(0).alias("_")).alias("row"),
         docs[key].alias("key"), F.monotonically_increasing_id().alias("id"), docs[text].cast("string").alias("text"),
     )
-    signed = tx.annotate(rows, signer(trees, lengths), SIGNATURE)
+    signed = tx.annotate(rows, signer(trees, prefix_length(least, trees, longest, recall)), SIGNATURE)
     folder = scratch_root(spark, "near-duplicates")
     signed.write.parquet(folder)
     rows = spark.read.schema(signed.schema).parquet(folder)
@@ -136,33 +183,12 @@ def find_near_duplicates(
 
     copies = rows.where("copy is not null").groupBy("copy").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min_by("key", "id").alias("key")).checkpoint()
     distinct = rows.select("id", "size", "prefixes").join(copies.select("id"), "id", "left_semi")
-    leaves = lambda level: distinct.select("id", "size", F.explode(F.slice("prefixes", level * trees + 1, trees)).alias("prefix"))
-
-    # First each text faces one text for each prefix, drawn anew each round, at long and then at short prefixes.
-    links, together = None, copies.select("id", F.col("id").alias("label"))
-    for turn, level in enumerate(DRAWS):
-        labelled = leaves(level).join(together, "id", "left").select("id", "prefix", F.coalesce("label", "id").alias("label"))
-        drawn = F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn)))
-        drawn = labelled.groupBy("prefix").agg(drawn.alias("one"), F.min("label").alias("least"), F.max("label").alias("last")).where("least < last")
-        faced = labelled.join(drawn, "prefix").where("label <> one.label")
-        found = _verified(faced.select(F.greatest("id", "one.id").alias("a"), F.least("id", "one.id").alias("b")), texts, least)
-        links = found if links is None else links.unionByName(found)
-        together = connected_components(links).withColumnRenamed("node", "id")
-
-    # Then pairs from different classes. In each prefix one class holds most texts; all others face everyone.
-    short = leaves(1).join(together, "id", "left").select("id", "size", "prefix", F.coalesce("label", "id").alias("label"))
-    held = short.groupBy("prefix", "label").agg(F.count("*").alias("n"))
-    mixed = held.groupBy("prefix").agg(F.max_by("label", F.struct("n", "label")).alias("most"), F.count("*").alias("classes")).where("classes > 1").select("prefix", "most")
-    mixed = short.join(mixed, "prefix").checkpoint()
-    others = mixed.where("label <> most").select("prefix", F.col("id").alias("other"), F.col("label").alias("other_label"), F.col("size").alias("other_size"))
-    # Sets can only be that similar if the smaller one has at least that share of the larger one's size.
-    near = F.least("size", "other_size") >= least * F.greatest("size", "other_size")
-    faced = mixed.join(others, "prefix").where("label <> other_label and (label = most or id < other)").where(near)
-    more = _verified(faced.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")), texts, least)
-
-    links = links.unionByName(more).distinct()
-    classes = connected_components(links).withColumnRenamed("node", "id")
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    leaves = distinct.select("id", F.explode("prefixes").alias("prefix"))
+    first = leaves.groupBy("prefix").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = connected_components(leaves.join(first, "prefix"), "id", "first").withColumnRenamed("node", "id")
+    links = _links(distinct.select("id", "size").join(groups, "id"), texts, least)
+    classes = connected_components(links, "id", "other").withColumnRenamed("node", "id")
+    ends = links.groupBy("id").agg(F.sum("links").alias("links"))
     known = copies.join(classes, "id", "left").join(ends, "id", "left").withColumn("label", F.coalesce("label", "id"))
     first = copies.select(F.col("id").alias("label"), F.col("key").alias("class_id"))
     known = known.where("id <> label or links is not null or copies > 1").join(first, "label")
