@@ -3,7 +3,7 @@
 The states are the contexts seen in training. A state has an arc for each word seen after it, weighted with the
 smoothed log-probability, and a failure arc to the state of the shorter context, which is taken, at its own weight,
 for any other word. Each part of the corpus gets the automaton of the word sequences that occur in it, with counts
-from the whole corpus, and runs over its texts once from left to right.
+from the whole corpus, and runs it over all its texts at once.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from tijera.llm import corpus_counts as cc
 from tijera.llm import text as tx
 
 # Words in the longest sequence that is counted.
-ORDER = 2
+ORDER = 3
 # The weight of the longer context is SHARE * count / (count + HALF).
 SHARE = 0.3
 HALF = 10.0
 # Added to each word's count; one further, unseen, word is allowed for.
 ADDED = 0.5
+# Added to a part's count of a sequence, so that totals also tell in how many parts it occurs.
+ONE_PART = 1 << 32
 
 # Hashes that stand for the beginning and the end of a text.
 BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814E)
@@ -59,43 +61,92 @@ class Sequences:
                 start = tx.mix(start * np.uint64(3) + BEGIN)
                 self.start.append(start | np.uint64(1))
 
-    def counted(self, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All distinct keys and how often the training texts hold them."""
-        of = train[self.text_of].astype(np.int64)
-        keys = [*self.by_size, *self.start]
-        counts = [*[of] * len(self.by_size), *[np.array([train.sum()])] * len(self.start)]
-        return cc.distinct_counts(np.concatenate(keys), np.concatenate(counts))
+    def before(self, values: np.ndarray, start) -> np.ndarray:
+        """For each token the value at the token before it, or `start` at the beginning of a text."""
+        out = np.empty_like(values)
+        out[1:] = values[:-1]
+        out[self.first[:-1]] = start
+        return out
+
+
+class Counts:
+    """How often the training texts of the corpus hold each sequence that occurs in a part.
+
+    The first question is for words, pairs and beginnings. Each further one is for sequences that are longer by a
+    word, without those of which a shorter piece occurs in this part alone: their counts are known here.
+    """
+
+    def __init__(self, sequences: Sequences, train: np.ndarray, earlier: list[cc.Reply]):
+        of = train[sequences.text_of].astype(np.int64)
+        keys = [*sequences.by_size[:2], *sequences.start]
+        own = [*[of] * len(sequences.by_size[:2]), *[np.array([train.sum()])] * len(sequences.start)]
+        keys, own = cc.distinct_counts(np.concatenate(keys), np.concatenate(own))
+        self.question = keys, own + ONE_PART * (keys & np.uint64(1)).astype(np.int64)
+        if not earlier:
+            return
+        self.words, self.tokens = earlier[0].known, earlier[0].total
+        held = [earlier[0].totals[np.searchsorted(keys, k)] for k in sequences.by_size[:2]]
+        start = earlier[0].totals[np.searchsorted(keys, np.array(sequences.start, np.uint64))]
+        self.by_size, self.start = [n % ONE_PART for n in held], start % ONE_PART
+        for size in range(3, len(sequences.by_size) + 1):
+            elsewhere = held[-1] >= 2 * ONE_PART
+            elsewhere &= sequences.before(elsewhere, start[size - 2] >= 2 * ONE_PART)
+            keys, place = np.unique(sequences.by_size[size - 1], return_inverse=True)
+            counts = np.bincount(place, of, len(keys)).astype(np.int64) + ONE_PART
+            asked = np.unique(place[elsewhere])
+            self.question = keys[asked], counts[asked]
+            if len(asked):
+                if len(earlier) < size - 1:
+                    return
+                counts[asked] = earlier[size - 2].totals
+            held.append(counts[place])
+            self.by_size.append(held[-1] % ONE_PART)
 
 
 class BackoffAutomaton:
-    """The arcs that a set of texts can take, with their weights."""
-
-    def __init__(self, keys: np.ndarray, reply: cc.Reply, share: float, half: float):
-        self.keys, self.counts = keys, reply.totals
-        self.words, self.tokens = reply.known, reply.total
-        self.share, self.half = share, half
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.keys, keys)]
-
-    def run(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token its training count, its log10 probability by itself, and that from the state before it.
-
-        The state before a token is the longest context seen in training. The weights of the failure arcs from
-        there down to the first state that has an arc for the token, and of that arc, add up to its probability.
-        """
-        single = self.count(sequences.by_size[0])
-        alone = (single + ADDED) / (self.tokens + ADDED * (self.words + 1))
-        probability = alone
-        for size in range(2, len(sequences.by_size) + 1):
-            context = np.empty(len(single), np.int64)  # count of the state: the sequence up to the token before
-            before = self.count(sequences.by_size[size - 2])
-            context[1:] = before[:-1]
-            context[sequences.first[:-1]] = self.count(sequences.start[size - 2])[0]
-            stay = self.share * context / (context + self.half)
-            arc = self.count(sequences.by_size[size - 1]) / np.maximum(context, 1)
-            probability = stay * arc + (1 - stay) * probability
-        return single, np.log10(alone), np.log10(probability)
+    """States, failure arcs and word arcs for a set of texts, with log10 weights.
+
+    State 0 is the empty context. It has an arc for every word, also for those not seen in training.
+    """
+
+    def __init__(self, sequences: Sequences, counts: Counts, share: float, half: float):
+        self.sequences, order = sequences, len(sequences.by_size)
+        probability = (counts.by_size[0] + ADDED) / (counts.tokens + ADDED * (counts.words + 1))
+        contexts = [sequences.before(sequences.by_size[k], sequences.start[k]) for k in range(order - 1)]
+        seen = [sequences.before(counts.by_size[k], counts.start[k]) for k in range(order - 1)]
+        keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *[c[n > 0] for c, n in zip(contexts, seen)]]))
+        self.size, self.failure = np.zeros(len(keys) + 1, np.int64), np.zeros(len(keys) + 1, np.int64)
+        self.failure_weight = np.zeros(len(keys) + 1)
+        # The state that the words before each token lead to: that of the longest context seen in training.
+        self.state = np.zeros(len(probability), np.int64)
+        arcs, weights = [sequences.by_size[0]], [np.log10(probability)]
+        for k, (context, n) in enumerate(zip(contexts, seen)):
+            at = np.flatnonzero(n)
+            state = np.searchsorted(keys, context[at]) + 1
+            stay = share * n / (n + half)
+            self.size[state], self.failure[state], self.failure_weight[state] = k + 1, self.state[at], np.log10(1 - stay[at])
+            self.state[at] = state
+            held = counts.by_size[k + 1]
+            probability = stay * held / np.maximum(n, 1) + (1 - stay) * probability
+            arcs.append(sequences.by_size[k + 1][held > 0])
+            weights.append(np.log10(probability[held > 0]))
+        self.arcs, one = np.unique(np.concatenate(arcs), return_index=True)
+        self.weights = np.concatenate(weights)[one]
+
+    def run(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each token its log10 probability by itself, and that of its path from the state before it."""
+        word = np.stack(self.sequences.by_size)
+        alone = self.weights[np.searchsorted(self.arcs, word[0])]
+        total, state, waiting = np.zeros(len(alone)), self.state.copy(), np.arange(len(alone))
+        while len(waiting):
+            at = state[waiting]
+            arc = word[self.size[at], waiting]
+            place = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+            has = self.arcs[place] == arc
+            total[waiting] += np.where(has, self.weights[place], self.failure_weight[at])
+            state[waiting] = self.failure[at]
+            waiting = waiting[~has]
+        return alone, total
 
 
 def score(
@@ -115,21 +166,23 @@ def score(
     )
     parts = cc.in_parts(rows)
 
-    def counted(table: pa.Table) -> tuple[Sequences, np.ndarray, np.ndarray]:
+    def counted(table: pa.Table, earlier: list[cc.Reply]) -> tuple[Sequences, Counts]:
         sequences = Sequences(table["text"].combine_chunks(), order)
-        return sequences, *sequences.counted(table["train"].to_numpy())
+        return sequences, Counts(sequences, table["train"].to_numpy(), earlier)
 
     def traverse(table: pa.Table, earlier: list[cc.Reply]) -> pa.Table:
-        sequences, keys, _ = counted(table)
-        automaton = BackoffAutomaton(keys, earlier[0], share, half)
-        single, alone, probability = automaton.run(sequences)
+        sequences, counts = counted(table, earlier)
+        alone, path = BackoffAutomaton(sequences, counts, share, half).run()
         add = lambda values: np.add.reduceat(values, sequences.first[:-1])
         return pa.table({
-            "row": table["row"], "n_tokens": np.diff(sequences.first), "n_known": add((single > 0).astype(np.int64)),
-            "train_tokens": np.full(len(table), automaton.tokens), "base_score": add(alone), "score": add(probability),
+            "row": table["row"], "n_tokens": np.diff(sequences.first), "n_known": add((counts.by_size[0] > 0).astype(np.int64)),
+            "train_tokens": np.full(len(table), counts.tokens), "base_score": add(alone), "score": add(path),
         })
 
-    answers = cc.ask(parts, lambda table, _: counted(table)[1:], sums=True)
+    question = lambda table, earlier: counted(table, earlier)[1].question
+    answers = cc.ask(parts, question, sums=True)
+    for turn in range(1, order - 1):
+        answers = answers.unionByName(cc.ask(parts, question, answers, turn))
     scored = cc.answer(parts, answers, traverse, T.StructType([rows.schema["row"], *added]))
     return scored.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(keep)], *added.names)
 
