@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Largest side, in estimated bytes, that is ever broadcast explicitly.
 BROADCAST_LIMIT = 32 * 1024 * 1024
+# No more keys than this can each hold over one part in this many of all rows.
+MOST_HEAVY_KEYS = 2000
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -50,3 +52,27 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, *cols: str, how: str = "inne
     """Attach columns of a dimension keyed uniquely by `key`."""
     side = dim.select(key, *cols)
     return df.join(small(side), on=key, how=how)
+
+
+def attach_facts(df: DataFrame, facts: DataFrame, key: str, rows: str = "n", how: str = "inner") -> DataFrame:
+    """Join per-key `facts` (one row a key) to `df` without bringing the rows of a heavy key together.
+
+    The column `rows` of `facts` says how many rows of `df` hold the key, and comes with the other facts. Keys with
+    more than one part in MOST_HEAVY_KEYS of all counted rows are broadcast; there can be no more of them than that.
+    All other keys join by a shuffle, in which the rows of heavy keys are dealt evenly. `facts` is evaluated several
+    times, so hand over a stored or a cheap one. With `how="left"`, rows without facts stay.
+    """
+    total, most = facts.agg(F.sum(rows), F.max(rows)).first()
+    bound = int(total or 0) // MOST_HEAVY_KEYS
+    own, new = df.columns, [c for c in facts.columns if c != key]
+    if int(most or 0) <= bound:
+        return df.join(facts, key, how).select(*own, *new)
+    fact = F.struct(*new)
+    heavy = F.broadcast(facts.where(F.col(rows) > bound).select(key, fact.alias("_heavy")))
+    light = facts.where(F.col(rows) <= bound).select(key, fact.alias("_light"), F.lit(0).cast("long").alias("_deal"))
+    dealt = F.when(F.col("_heavy").isNull(), F.lit(0)).otherwise(1 + F.monotonically_increasing_id() % 65536)
+    joined = df.join(heavy, key, "left").withColumn("_deal", dealt.cast("long")).join(light, [key, "_deal"], "left")
+    joined = joined.select(*own, F.coalesce("_heavy", "_light").alias("_fact"))
+    if how == "inner":
+        joined = joined.where(F.col("_fact").isNotNull())
+    return joined.select(*own, *[F.col("_fact")[c].alias(c) for c in new])
