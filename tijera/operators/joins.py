@@ -48,31 +48,49 @@ def drop_known(df: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     return df.join(small(keys), on=key, how="left_anti")
 
 
-def lookup(df: DataFrame, dim: DataFrame, key: str, *cols: str, how: str = "inner") -> DataFrame:
-    """Attach columns of a dimension keyed uniquely by `key`."""
+def lookup(df: DataFrame, dim: DataFrame, key: str, *cols: str, how: str = "inner", counted: DataFrame | None = None) -> DataFrame:
+    """Attach columns of a dimension keyed uniquely by `key`.
+
+    A dimension too large to broadcast is joined by a shuffle that never gathers the rows of a heavy key, such as a
+    customer with a tenth of all appointments: heavy keys are found first, in one pass over `counted` (a cheaper
+    frame with the same keys; default `df`).
+    """
     side = dim.select(key, *cols)
-    return df.join(small(side), on=key, how=how)
+    size = estimated_bytes(side)
+    if size is not None and size <= BROADCAST_LIMIT:
+        return df.join(F.broadcast(side), on=key, how=how)
+    # Items with at least this share of the rows, and perhaps some others; never more than a few thousand.
+    found = (df if counted is None else counted).select(key).freqItems([key], 1 / MOST_HEAVY_KEYS)
+    heavy = found.select(F.explode(found.columns[0]).alias(key))
+    joined = _join_dealt(df, side.join(F.broadcast(heavy), key, "left_semi"), side, key, how)
+    return joined.select(key, *[c for c in df.columns if c != key], *cols)
+
+
+def _join_dealt(df: DataFrame, heavy: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
+    """Join `facts` by `key`: those in `heavy` by a broadcast, all others by a shuffle that deals out the heavy rows."""
+    own, new = df.columns, [c for c in facts.columns if c != key]
+    side = lambda rows, name: rows.select(key, F.struct(*new).alias(name))
+    marked = df.join(F.broadcast(side(heavy, "_heavy")), key, "left")
+    # Rows that have their facts, or no key to find any by, go to no particular task.
+    light = F.col("_heavy").isNull() & F.col(key).isNotNull()
+    dealt = F.when(light, F.lit(0)).otherwise(1 + F.monotonically_increasing_id() % 65536).cast("long")
+    rest = side(facts, "_light").withColumn("_deal", F.lit(0).cast("long"))
+    joined = marked.withColumn("_deal", dealt).join(rest, [key, "_deal"], "left")
+    joined = joined.select(*own, F.coalesce("_heavy", "_light").alias("_fact"))
+    if how == "inner":
+        joined = joined.where(F.col("_fact").isNotNull())
+    return joined.select(*own, *[F.col("_fact")[c].alias(c) for c in new])
 
 
 def attach_facts(df: DataFrame, facts: DataFrame, key: str, rows: str = "n", how: str = "inner") -> DataFrame:
-    """Join per-key `facts` (one row a key) to `df` without bringing the rows of a heavy key together.
+    """Join per-key `facts` (one row a key) that say in the column `rows` how many rows of `df` hold the key.
 
-    The column `rows` of `facts` says how many rows of `df` hold the key, and comes with the other facts. Keys with
-    more than one part in MOST_HEAVY_KEYS of all counted rows are broadcast; there can be no more of them than that.
-    All other keys join by a shuffle, in which the rows of heavy keys are dealt evenly. `facts` is evaluated several
-    times, so hand over a stored or a cheap one. With `how="left"`, rows without facts stay.
+    Keys with more than one part in MOST_HEAVY_KEYS of all counted rows are broadcast; there can be no more of them
+    than that. All others join by a shuffle. `facts` is evaluated several times, so hand over a stored or a cheap
+    one. With `how="left"`, rows without facts stay.
     """
     total, most = facts.agg(F.sum(rows), F.max(rows)).first()
     bound = int(total or 0) // MOST_HEAVY_KEYS
-    own, new = df.columns, [c for c in facts.columns if c != key]
     if int(most or 0) <= bound:
-        return df.join(facts, key, how).select(*own, *new)
-    fact = F.struct(*new)
-    heavy = F.broadcast(facts.where(F.col(rows) > bound).select(key, fact.alias("_heavy")))
-    light = facts.where(F.col(rows) <= bound).select(key, fact.alias("_light"), F.lit(0).cast("long").alias("_deal"))
-    dealt = F.when(F.col("_heavy").isNull(), F.lit(0)).otherwise(1 + F.monotonically_increasing_id() % 65536)
-    joined = df.join(heavy, key, "left").withColumn("_deal", dealt.cast("long")).join(light, [key, "_deal"], "left")
-    joined = joined.select(*own, F.coalesce("_heavy", "_light").alias("_fact"))
-    if how == "inner":
-        joined = joined.where(F.col("_fact").isNotNull())
-    return joined.select(*own, *[F.col("_fact")[c].alias(c) for c in new])
+        return df.join(facts, key, how).select(*df.columns, *[c for c in facts.columns if c != key])
+    return _join_dealt(df, facts.where(F.col(rows) > bound), facts, key, how)

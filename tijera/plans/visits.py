@@ -44,9 +44,10 @@ def distinct_appointments(cita: DataFrame, where: Column | None = None) -> DataF
 
 
 def visits_of(cita: DataFrame, sede: DataFrame, clientes: DataFrame, where: Column | None = None) -> DataFrame:
-    appts = distinct_appointments(cita.select(*APPOINTMENT_COLUMNS), where)
-    with_salon = lookup(appts, sede, "id_sede", "comuna_pelu", "region_pelu")
-    return lookup(with_salon, clientes, "id_cliente", "comuna_cliente", "sexo", "fecha_nacimiento")
+    cita = cita.select(*APPOINTMENT_COLUMNS) if where is None else cita.select(*APPOINTMENT_COLUMNS).where(where)
+    appts = distinct_appointments(cita)
+    with_salon = lookup(appts, sede, "id_sede", "comuna_pelu", "region_pelu", counted=cita)
+    return lookup(with_salon, clientes, "id_cliente", "comuna_cliente", "sexo", "fecha_nacimiento", counted=cita)
 
 
 def visits(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
