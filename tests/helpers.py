@@ -12,7 +12,7 @@ import duckdb
 from tijera import schemas
 
 TABLES = list(schemas.OPERATIONAL) + ["ingreso_clientes", "ingreso_empleados", "ingreso_citas", "ingreso_catalogo",
-                                      "volcado_sql"]
+                                      "volcado_sql", "horario_sede", "turno_emple"]
 
 
 def duckdb_rows(root: str, sql: str):

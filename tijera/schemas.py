@@ -43,6 +43,10 @@ CITA = _struct(
 CITA_DETALLE = _struct(
     ("id_cita", KEY), ("id_serv", KEY), ("id_prod", KEY), ("cantidad", T.IntegerType()),
 )
+HORARIO_SEDE = _struct(("id_sede", KEY), ("fecha", T.DateType()), ("hora_apertura", T.IntegerType()), ("hora_cierre", T.IntegerType()))
+TURNO_EMPLE = _struct(
+    ("id_emple", KEY), ("id_sede", KEY), ("fecha", T.DateType()), ("hora_inicio", T.IntegerType()), ("hora_fin", T.IntegerType()),
+)
 
 DIMCLIENTES = CLIENTES
 DIMEMPLEADOS = _struct(
@@ -86,6 +90,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "empleados": EMPLEADOS,
     "cita": CITA,
     "cita_detalle": CITA_DETALLE,
+    "horario_sede": HORARIO_SEDE,
+    "turno_emple": TURNO_EMPLE,
     "dimclientes": DIMCLIENTES,
     "dimempleados": DIMEMPLEADOS,
     "dimservicios": DIMSERVICIOS,

@@ -11,6 +11,8 @@ Export goes the other way: every row becomes one line that parses back to the sa
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,11 +125,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """Accepted lines of one table as rows with its declared schema."""
+def typed_rows(parsed: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted lines of one table as rows with its declared schema, after the line's own columns in `keep`."""
     fields = schemas.SCHEMAS[table].fields
     rows = parsed.where(F.col("ok") & (F.col("tabla") == table))
-    return rows.select(*[
+    return rows.select(*keep, *[
         typed_value(F.col("valores")[i], f.name, f.dataType).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)
     ])
 
@@ -188,9 +190,11 @@ def write_dump(df: DataFrame, table: str, path: str) -> DataFrame:
     return df.sparkSession.read.text(path).select(F.lit(table).alias("tabla"), F.col("value").alias("texto"))
 
 
-def insert_dump_export(spark: SparkSession, root: str, table: str = "producto") -> DataFrame:
-    """Write one operational table under `root` as SQL seed lines in a new folder."""
-    return write_dump(read_table(spark, root, table), table, f"{scratch_root(spark, 'dump')}/{table}.sql")
+def insert_dump_export(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the operational tables under `root`, or one `table`, as SQL seed lines in a new folder."""
+    folder = scratch_root(spark, "dump")
+    tables = schemas.OPERATIONAL if table is None else (table,)
+    return reduce(DataFrame.unionByName, [write_dump(read_table(spark, root, t), t, f"{folder}/{t}.sql") for t in tables])
 
 
 def _quoted_sql(text: str) -> str:
@@ -223,7 +227,7 @@ def insert_lines_sql(table: str) -> str:
     return f"SELECT '{table}' AS tabla, '{head}' || {body} || ');' AS texto FROM {table} WHERE {clean}"
 
 
-INSERT_DUMP_EXPORT_SQL = insert_lines_sql("producto")
+INSERT_DUMP_EXPORT_SQL = "\nUNION ALL\n".join(insert_lines_sql(t) for t in schemas.OPERATIONAL)
 
 
 # ---------------------------------------------------------------- cross-check SQL for parsing
