@@ -1,12 +1,14 @@
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tijera.plans import reports, warehouse as w
 from tijera.sources import export
-from tijera.sources.tables import read_table, table_path
+from tijera.sources.tables import append_table, read_table, table_path
 
 SOURCES = ("cita", "sede_pelu", "clientes", "empleados", "servicio")
 
@@ -164,3 +166,23 @@ def test_command_line_lists_jobs(capsys):
     main(["list"])
     out = capsys.readouterr().out
     assert "peak_slot_by_salon:" in out and "incremental_warehouse_load:" in out
+
+
+def test_sync_corrects_an_outdated_warehouse(spark, sf001, tmp_root):
+    loaded, old, new, again = (os.path.join(tmp_root, x) for x in ("loaded", "old", "new", "again"))
+    w.incremental_load(spark, sf001, loaded)
+    for t in w.TARGET_ORDER:
+        rows = read_table(spark, loaded, t)
+        if t == "factcitas":  # made-up faults: missing, changed, surplus and repeated rows
+            first = rows.orderBy("id_cita").limit(4).withColumn("place", F.row_number().over(Window.orderBy("id_cita")))
+            rest = rows.join(first.select("id_cita"), "id_cita", "left_anti")
+            first = first.where("place > 1").withColumn("total", F.when(F.col("place") == 2, None).otherwise(F.col("total")))
+            surplus = first.where("place = 3").withColumn("id_cita", F.lit(-5).cast("long"))
+            rows = reduce(DataFrame.unionByName, [rest, first.drop("place"), surplus.drop("place"), first.where("place = 4").drop("place")])
+        append_table(rows, old, t)
+    counts = {r.table_name: tuple(r)[1:] for r in w.sync_warehouse(spark, sf001, old, new).collect()}
+    sizes = {t: read_table(spark, loaded, t).count() for t in w.TARGET_ORDER}
+    assert counts == {t: (0, 0, 0, n) for t, n in sizes.items()} | {"factcitas": (1, 1, 2, sizes["factcitas"] - 2)}
+    for t in w.TARGET_ORDER:
+        assert rows_of(read_table(spark, new, t)) == rows_of(read_table(spark, loaded, t))
+    assert {tuple(r)[1:] for r in w.sync_warehouse(spark, sf001, new, again).collect()} == {(0, 0, 0, n) for n in sizes.values()}

@@ -71,10 +71,11 @@ def _join_dealt(df: DataFrame, heavy: DataFrame, facts: DataFrame, key: str, how
     own, new = df.columns, [c for c in facts.columns if c != key]
     side = lambda rows, name: rows.select(key, F.struct(*new).alias(name))
     marked = df.join(F.broadcast(side(heavy, "_heavy")), key, "left")
-    # Rows that have their facts, or no key to find any by, go to no particular task.
+    # The hash of the key is part of what rows meet by. Rows that have their facts already, or no key to find any by,
+    # get a running number instead, which deals them out evenly. (A constant would be optimised out of the join.)
     light = F.col("_heavy").isNull() & F.col(key).isNotNull()
-    dealt = F.when(light, F.lit(0)).otherwise(1 + F.monotonically_increasing_id() % 65536).cast("long")
-    rest = side(facts, "_light").withColumn("_deal", F.lit(0).cast("long"))
+    dealt = F.when(light, F.xxhash64(key)).otherwise(F.monotonically_increasing_id())
+    rest = side(facts, "_light").withColumn("_deal", F.xxhash64(key))
     joined = marked.withColumn("_deal", dealt).join(rest, [key, "_deal"], "left")
     joined = joined.select(*own, F.coalesce("_heavy", "_light").alias("_fact"))
     if how == "inner":
