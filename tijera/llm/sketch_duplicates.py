@@ -28,8 +28,8 @@ PERCENT = 80
 SKETCH = 48
 MISSED = 1e-6
 # Documents, and bytes of text, that one task compares.
-BLOCK_TEXTS = 4000
-BLOCK_TEXT_BYTES = 8_000_000
+BLOCK_TEXTS = 20_000
+BLOCK_TEXT_BYTES = 16_000_000
 # Documents of a large group that every block of it is compared with first.
 SEEDS = 16
 
@@ -86,7 +86,7 @@ def sketcher(shingle: int, sketch: int):
 
 
 def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all texts which similar ones connect: each text, and the one it was reached from."""
+    """Texts that similar ones connect to an earlier text, and for each the first text of its component."""
     shingles, first, _ = shingle_sets(texts, shingle)
     sizes = np.diff(first)
     kept = np.minimum(sizes, sketch)
@@ -98,6 +98,7 @@ def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.
     left, right = np.searchsorted(listed, values), np.searchsorted(listed, values, "right")
     need = np.array([least_overlap(s, percent, sketch) for s in range(sketch + 1)])[kept]
     unseen = sizes > 0
+    open_texts = int(unseen.sum())
     reached, source = [], []
 
     def similar(a: int, b: int) -> bool:
@@ -118,6 +119,10 @@ def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.
             a = queue.pop()
             if not unseen.any():
                 return np.array(reached, np.int64), np.array(source, np.int64)
+            if 2 * unseen.sum() < open_texts:  # texts that are reached need no place in the lists any more
+                open_texts = int(unseen.sum())
+                listed, holders = listed[unseen[holders]], holders[unseen[holders]]
+                left, right = np.searchsorted(listed, values), np.searchsorted(listed, values, "right")
             own = range(begin[a], begin[a] + kept[a])
             met = np.concatenate([holders[left[i] : right[i]] for i in own])
             overlap = np.bincount(met, minlength=len(texts))
@@ -126,28 +131,31 @@ def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.
                     unseen[b] = False
                     queue.append(b)
                     reached.append(b)
-                    source.append(a)
+                    source.append(start)
     return np.array(reached, np.int64), np.array(source, np.int64)
 
 
 def _compare(faced: DataFrame, shingle: int, sketch: int, percent: int) -> DataFrame:
-    """Links (a, b) found among the texts of each block."""
+    """(id, label) for the texts of each block that similar ones connect to another text, `label`."""
 
     def work(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
         a, b = flood(rows["text"].combine_chunks(), shingle, sketch, percent)
-        return pa.table({"a": ids[a], "b": ids[b]})
+        return pa.table({"id": ids[a], "label": ids[b]})
 
-    return faced.groupBy("label", "block").applyInArrow(work, "a long, b long").checkpoint()
+    return faced.groupBy("label", "block").applyInArrow(work, "id long, label long").checkpoint()
 
 
-def _links(texts: DataFrame, groups: DataFrame, shingle: int, sketch: int, percent: int) -> DataFrame:
-    """Links that connect every component of similar texts, found within groups of candidates (id, label, bytes)."""
+def _components(texts: DataFrame, groups: DataFrame, shingle: int, sketch: int, percent: int) -> DataFrame:
+    """(id, label) for texts that links connect, found within groups of candidates (id, label, bytes).
+
+    `label` is one text of the component, which may be missing itself.
+    """
     blocks = lambda: F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_TEXT_BYTES)).cast("int")
     draw = F.pmod(F.xxhash64("id", F.lit("seed")), F.lit(SEEDS))
     seeds = F.array_compact(F.array(*[F.min(F.when(draw == i, F.col("id"))) for i in range(SEEDS)]))
-    sizes = groups.groupBy("label").agg(F.count("*").alias("n"), blocks().alias("parts"), seeds.alias("seeds"))
-    placed = attach_facts(groups, sizes.where("n > 1"), "label").checkpoint()
+    sizes = groups.groupBy("label").agg(F.count("*").alias("n"), blocks().alias("parts"), seeds.alias("seeds")).where("n > 1").checkpoint()
+    placed = attach_facts(groups, sizes, "label").checkpoint()
     block = F.pmod(F.xxhash64("id"), "parts").cast("int")
     # Every block of a large group meets the same seeds, which connect the near copies of all blocks.
     everywhere = F.array_contains("seeds", F.col("id")) & (F.col("parts") > 1)
@@ -157,7 +165,7 @@ def _links(texts: DataFrame, groups: DataFrame, shingle: int, sketch: int, perce
     if large.isEmpty():
         return links
     # What the seeds left apart from the largest component of its group still has to meet every text of the group.
-    joined = connected_components(links).withColumnRenamed("label", "part").withColumnRenamed("node", "id")
+    joined = connected_components(links, "id", "label").withColumnRenamed("label", "part").withColumnRenamed("node", "id")
     large = large.join(joined, "id", "left").withColumn("part", F.coalesce("part", "id")).checkpoint()
     parts = large.groupBy("label", "part").agg(F.count("*").alias("n"))
     main = parts.groupBy("label").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"))
@@ -172,7 +180,8 @@ def _links(texts: DataFrame, groups: DataFrame, shingle: int, sketch: int, perce
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda j: cell(line, j))
     cells = F.when(F.col("apart"), F.array_distinct(F.concat(cells, across))).otherwise(cells)
     faced = texts.join(large.select("id", "label", F.explode(cells).alias("block")), "id")
-    return links.unionByName(_compare(faced, shingle, sketch, percent))
+    links = links.unionByName(_compare(faced, shingle, sketch, percent))
+    return connected_components(links, "id", "label").withColumnRenamed("node", "id")
 
 
 def _candidates(distinct: DataFrame, sketch: int, percent: int) -> DataFrame:
@@ -185,7 +194,7 @@ def _candidates(distinct: DataFrame, sketch: int, percent: int) -> DataFrame:
     ranked = shared.groupBy("id", "kept").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared"))
     spare = F.size("shared") - need + 1
     lists = ranked.where(spare > 0).select("id", F.explode(F.slice("shared", 1, spare)).alias("entry")).select("id", "entry.value").checkpoint()
-    first = lists.groupBy("value").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = lists.groupBy("value").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     links = attach_facts(lists, first, "value").where("id <> first").select("id", "first").distinct()
     return connected_components(links, "id", "first").withColumnRenamed("node", "id")
 
@@ -218,12 +227,14 @@ def deduplicate(
     distinct = rows.join(copies.select("id"), "id", "left_semi")
     groups = _candidates(distinct.select("id", "sketch"), sketch, percent)
     groups = distinct.select("id", F.octet_length("text").alias("bytes")).join(groups, "id")
-    labels = connected_components(_links(rows.select("id", "text"), groups, shingle, sketch, percent)).withColumnRenamed("node", "id")
+    labels = _components(rows.select("id", "text"), groups, shingle, sketch, percent)
     classed = copies.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    least = classed.groupBy("label").agg(F.min("key").alias("component_id"), F.count("*").alias("n"))
+    classed = classed.checkpoint()
+    least = classed.groupBy("label").agg(F.min("key").alias("component_id"), F.count("*").alias("n")).where("n > 1").checkpoint()
     # Only texts with copies or near copies have to be looked up; all others are components of their own.
-    known = attach_facts(classed.select("copy", "label", F.col("n").alias("copies")), least, "label").where("n > 1 or copies > 1")
-    known = known.select("copy", "component_id", (F.col("copies")).alias("n"), F.lit(True).alias("grouped"))
+    known = attach_facts(classed.select("copy", "key", "label", F.col("n").alias("copies")), least, "label", how="left").where("n > 1 or copies > 1")
+    component = F.when(F.col("n") > 1, F.col("component_id")).otherwise(F.col("key"))
+    known = known.select("copy", component.alias("component_id"), F.col("copies").alias("n"), F.lit(True).alias("grouped")).checkpoint()
     found = attach_facts(rows.select("row", "key", "copy", "size"), known, "copy", how="left")
     component = F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("key"))
     return found.select(
