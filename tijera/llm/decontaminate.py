@@ -251,10 +251,16 @@ def find_overlaps(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """Drop contaminated documents, and cut the benchmark's passages out of the others."""
-    found = find_overlaps(docs, benchmark, text).where(~F.col("contaminated"))
-    cleaned = tx.replace_spans(F.col(text), F.col("spans"), "")
-    return found.select(*[cleaned.alias(c) if c == text else F.col(c) for c in docs.columns])
+    """Drop contaminated documents, and cut the benchmark's passages out of the others.
+
+    All other columns keep their values, whatever their names. Null and empty texts stay as they are.
+    """
+
+    def clean(held: DataFrame) -> DataFrame:
+        found = find_overlaps(held, benchmark, text).where(~F.col("contaminated"))
+        return found.withColumn(text, tx.replace_spans(F.col(text), F.col("spans"), ""))
+
+    return tx.set_aside(docs, [text], clean)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

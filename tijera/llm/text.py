@@ -208,6 +208,18 @@ def annotate(
     return made.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(held)], *added.names)
 
 
+def set_aside(docs: DataFrame, needed: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run `work` on the `needed` columns and return its rows with the columns of `docs`.
+
+    All other columns travel in one that `work` does not touch, so a column that it adds never takes the place of a
+    caller's column of the same name.
+    """
+    others = [c for c in docs.columns if c not in needed]
+    held = F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(others)], F.lit(0).alias("_")).alias("_aside")
+    found = work(docs.select(*[docs[c] for c in docs.columns if c in needed], held))
+    return found.select(*[F.col(f"_aside.c{others.index(c)}").alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
 def list_of(values, counts: np.ndarray) -> pa.Array:
     """A list column from flat values and the number of them in each row."""
     at = np.zeros(len(counts) + 1, np.int32)
