@@ -1,7 +1,8 @@
 """Prepare a document corpus for training: filter, deduplicate, decontaminate, mask secrets, and pack.
 
 Each stage takes (spark, docs, root) and returns a DataFrame that is written as Parquet and read again for the next.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, and keep the values of any further columns, whatever their
+names. Null and empty texts fail the quality rules; the later stages take them as texts without words.
 """
 
 from __future__ import annotations
@@ -10,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tijera.llm import decontaminate, near_duplicates, packing, quality, secrets, tokens
-from tijera.llm.text import read_documents
+from tijera.llm.text import read_documents, set_aside
 from tijera.sources.tables import scratch_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules or lie far from others of their language and source."""
-    return quality.judge(docs).where("kept").select(docs.columns)
+    return set_aside(docs, ["text", "lang", "source"], lambda held: quality.judge(held).where("kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates."""
-    return near_duplicates.find_near_duplicates(docs).where("first_of_class").select(docs.columns)
+    return set_aside(docs, ["doc_id", "text"], lambda held: near_duplicates.find_near_duplicates(held).where("first_of_class"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,6 +41,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def _recount(docs: DataFrame) -> DataFrame:
+    """Bring `n_chars`, the length of the text, up to date."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
