@@ -139,7 +139,7 @@ def pack(
             return batch
 
         for batch in batches:
-            for begin, end in tx.blocks(batch.column(1)):
+            for begin, end in tx.blocks(batch.column(1), tokens.BLOCK_BYTES):
                 part = batch.slice(begin, end - begin)
                 ids, sizes = encoder.encode(part.column(1))
                 first, lead = encoder.encode(part.column(2)) if prompt else (ids[:0], np.zeros(len(part), np.int64))

@@ -78,7 +78,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
         shard, segment, before = TaskContext.get().partitionId(), 0, 0
         encoder = tokens.encoder(tokenizer)
         for batch in batches:
-            for begin, end in tx.blocks(batch.column(1)):
+            for begin, end in tx.blocks(batch.column(1), tokens.BLOCK_BYTES):
                 ids, sizes = encoder.encode(batch.column(1).slice(begin, end - begin))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 sizes = sizes + 1

@@ -10,12 +10,14 @@ import pyarrow as pa
 
 from tijera.llm.text import text_buffers
 
-# Pieces of text whose ids a worker remembers, at some 200 bytes each; at this number it starts afresh.
-REMEMBERED_PIECES = 400_000
-# Longer pieces are not remembered.
-LONGEST_REMEMBERED = 48
+# Text bytes to encode at once: the more, the more words recur among them.
+BLOCK_BYTES = 16 << 20
+# Different pieces of text that are encoded in one string.
+JOINED_PIECES = 200
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# First bytes of characters beyond ASCII that keep their length when normalised and lower-cased: Latin-1 and Cyrillic letters.
+_STEADY = np.isin(np.arange(256), [*range(0xC0), 0xC3, 0xD0, 0xD1])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,12 +25,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _visible_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a visible character ends at each place; of those beyond ASCII that may be white space, none counts."""
+    second, third = data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
+    return ~_SPACE[data[at - 1]] & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+
+
 class Encoder:
-    """Encodes many texts at once; a piece of text that recurs is encoded once.
+    """Encodes many texts at once; a piece of text that recurs among them is encoded once.
 
     Texts are cut before white space that follows a visible character. The byte-pair vocabularies used here
-    never build a token across such a place, so the ids of the pieces, joined, are the ids of the text. Names of
-    special tokens within a text count as ordinary text.
+    never build a token across such a place, so the ids of the pieces, joined, are the ids of the text. For the same
+    reason many different pieces can be encoded as one string; which ids belong to which piece follows from the
+    number of bytes that each token stands for. Names of special tokens within a text count as ordinary text.
     """
 
     def __init__(self, path: str):
@@ -37,26 +46,29 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        ending = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.token_bytes[i] = len(token.removesuffix(ending))  # a character stands for a byte
+        self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+        self.normalises = self.tokenizer.normalizer is not None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, and how many belong to each; a null text has none."""
         data, offsets = text_buffers(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        cut = np.zeros(len(data) + 1, bool)
         space = _SPACE[data]
-        cut[1:-1] = space[1:] & ~space[:-1]
-        wide = np.flatnonzero(data >= 0xE1) + 3  # three-byte characters may be white space themselves
-        cut[wide[(wide < len(data)) & (data[np.minimum(wide, len(data)) - 3] <= 0xE3)]] = False
-        narrow = np.flatnonzero(data == 0xC2) + 2
-        cut[narrow[narrow < len(data)]] = False
+        at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+        cut = np.zeros(len(data) + 1, bool)
+        cut[at[_visible_before(data, at)]] = True
         cut[offsets] = True
         begin = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(begin) - 1, [None, pa.py_buffer(begin), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
-        ids, sizes = self._encode_pieces(pieces.dictionary.to_pylist())
+        ids, sizes = self._encode_pieces(pieces.dictionary)
         codes = pieces.indices.to_numpy()
         at = np.cumsum(sizes) - sizes
         many = sizes[codes]
@@ -65,21 +77,29 @@ class Encoder:
         flat = ids[np.arange(total[-1]) + np.repeat(at[codes] - total[:-1], many)]
         return flat, np.diff(total[np.searchsorted(begin, offsets)])
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        known = self.known
-        found = [known.get(p) for p in pieces]
-        missing = [i for i, x in enumerate(found) if x is None]
-        for k in range(0, len(missing), 20_000):
-            part = missing[k : k + 20_000]
-            encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in part], add_special_tokens=False)
-            for i, e in zip(part, encoded):
-                found[i] = np.array(e.ids, np.uint32).tobytes()
-                if len(pieces[i]) <= LONGEST_REMEMBERED:
-                    known[pieces[i]] = found[i]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return np.frombuffer(b"".join(found), np.uint32), sizes
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different pieces in one row, and how many belong to each."""
+        data, offsets = text_buffers(pieces)
+        joins = _SPACE[data[offsets[:-1]]] & _visible_before(data, offsets[1:])
+        if self.normalises:
+            joins &= np.logical_and.reduceat(_STEADY[data], offsets[:-1])
+        order = np.argsort(~joins, kind="stable")
+        data, offsets = text_buffers(pieces.take(pa.array(order)))
+        joined = int(joins.sum())
+        borders = [*range(0, joined, JOINED_PIECES), *range(joined, len(pieces) + 1)]
+        raw, ends = data.tobytes(), offsets[borders].tolist()
+        encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(ends, ends[1:])], add_special_tokens=False)
+        ids = [np.array(e.ids, np.uint32) for e in encoded]
+        alone = np.array([len(x) for x in ids[len(ids) - len(pieces) + joined :]], np.int64)
+        ids = np.concatenate(ids)
+
+        stands_for = np.cumsum(~_SPACE[data[: offsets[joined]]] if self.drops_space else np.ones(offsets[joined], bool))
+        reached = np.cumsum(self.token_bytes[ids[: len(ids) - alone.sum()]])
+        until = np.searchsorted(reached, stands_for[offsets[1 : joined + 1] - 1], side="left") + 1
+        sizes = np.concatenate([np.diff(until, prepend=0), alone])
+        back = np.argsort(order)
+        begin, many = (np.cumsum(sizes) - sizes)[back], sizes[back]
+        return ids[np.arange(len(ids)) + np.repeat(begin - np.cumsum(many) + many, many)], many
 
 
 @lru_cache(maxsize=1)
