@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from tijera.llm.text import text_buffers
+from tijera.llm.text import list_of, text_buffers
 
 # Text bytes to encode at once: the more, the more words recur among them.
 BLOCK_BYTES = 16 << 20
@@ -68,17 +68,12 @@ class Encoder:
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(begin) - 1, [None, pa.py_buffer(begin), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
-        ids, sizes = self._encode_pieces(pieces.dictionary)
-        codes = pieces.indices.to_numpy()
-        at = np.cumsum(sizes) - sizes
-        many = sizes[codes]
-        total = np.zeros(len(codes) + 1, np.int64)
-        np.cumsum(many, out=total[1:])
-        flat = ids[np.arange(total[-1]) + np.repeat(at[codes] - total[:-1], many)]
-        return flat, np.diff(total[np.searchsorted(begin, offsets)])
-
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of different pieces in one row, and how many belong to each."""
+        ids, place = self._encode_pieces(pieces.dictionary)
+        ids = ids.take(pa.array(place[pieces.indices.to_numpy()]))
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(begin, offsets)]).astype(np.int64)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of different pieces in an order of their own, and the place of each piece there."""
         data, offsets = text_buffers(pieces)
         joins = _SPACE[data[offsets[:-1]]] & _visible_before(data, offsets[1:])
         if self.normalises:
@@ -88,8 +83,10 @@ class Encoder:
         joined = int(joins.sum())
         borders = [*range(0, joined, JOINED_PIECES), *range(joined, len(pieces) + 1)]
         raw, ends = data.tobytes(), offsets[borders].tolist()
-        encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(ends, ends[1:])], add_special_tokens=False)
-        ids = [np.array(e.ids, np.uint32) for e in encoded]
+        strings = [raw[a:b].decode() for a, b in zip(ends, ends[1:])]
+        ids = []
+        for k in range(0, len(strings), 100):  # the library's own results take far more memory than the ids
+            ids += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(strings[k : k + 100], add_special_tokens=False)]
         alone = np.array([len(x) for x in ids[len(ids) - len(pieces) + joined :]], np.int64)
         ids = np.concatenate(ids)
 
@@ -97,9 +94,9 @@ class Encoder:
         reached = np.cumsum(self.token_bytes[ids[: len(ids) - alone.sum()]])
         until = np.searchsorted(reached, stands_for[offsets[1 : joined + 1] - 1], side="left") + 1
         sizes = np.concatenate([np.diff(until, prepend=0), alone])
-        back = np.argsort(order)
-        begin, many = (np.cumsum(sizes) - sizes)[back], sizes[back]
-        return ids[np.arange(len(ids)) + np.repeat(begin - np.cumsum(many) + many, many)], many
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        return list_of(pa.array(ids), sizes), place
 
 
 @lru_cache(maxsize=1)
