@@ -15,6 +15,7 @@ from tijera.functions import rut
 from tijera.functions.text import fold
 from tijera.operators.components import min_label_components
 from tijera.operators.joins import drop_known, small
+from tijera.operators.placement import placed, tasks_for
 from tijera.operators.scans import max_of_earlier
 from tijera.plans import forms
 from tijera.plans.visits import APPOINTMENT_COLUMNS, distinct_appointments
@@ -118,9 +119,11 @@ def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Child values that name no parent row, for all seven foreign keys."""
     parts = []
     for child, col, parent, pcol in schemas.FOREIGN_KEYS:
-        values = read_table(spark, root, child).where(F.col(col).isNotNull()).groupBy(col).agg(
-            F.count(F.lit(1)).alias("filas")
-        )
+        rows = read_table(spark, root, child).select(col).where(F.col(col).isNotNull())
+        if parent == "cita":
+            # Only a few line items share an appointment, so counting them before the shuffle would save nothing.
+            rows = placed(rows, col, tasks=tasks_for(read_table(spark, root, parent), rows))
+        values = rows.groupBy(col).agg(F.count(F.lit(1)).alias("filas"))
         orphans = drop_known(values, read_table(spark, root, parent), col, pcol)
         parts.append(orphans.select(
             F.lit(f"{child}.{col}").alias("relacion"), F.col(col).cast("bigint").alias("valor"), "filas"

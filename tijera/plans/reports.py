@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tijera.functions.timeofday import hms
 from tijera.operators.joins import keep_known, lookup
+from tijera.operators.placement import placed, tasks_for
 from tijera.plans.visits import VISITS_SQL, duration, in_years, month_of, only_years, visits, year_of
 from tijera.sources.tables import read_table
 
@@ -309,18 +310,19 @@ FROM r WHERE rn <= 1 ORDER BY id_sede, mes, puesto"""
 # ---------------------------------------------------------------- customers_with_all_services
 
 
-def _booked_services(v: DataFrame, detalle: DataFrame, ids: Sequence[int]) -> DataFrame:
+def _booked_services(v: DataFrame, detalle: DataFrame, ids: Sequence[int], tasks: int | None = None) -> DataFrame:
     """Distinct (visit, customer, service) for the listed services."""
-    lines = detalle.where(F.col("id_serv").isin(list(ids))).select("id_cita", "id_serv").distinct()
+    lines = detalle.where(F.col("id_serv").isin(list(ids))).select("id_cita", "id_serv")
+    lines = placed(lines, "id_cita", tasks=tasks or tasks_for(detalle)).distinct()
     return lines.join(v.select("id_cita", "id_cliente"), "id_cita")
 
 
 def customers_with_all_services_of(
     v: DataFrame, detalle: DataFrame, clientes: DataFrame, sex: str = "M", ids: Sequence[int] = (1, 3),
-    same_visit: bool = False,
+    same_visit: bool = False, tasks: int | None = None,
 ) -> DataFrame:
     wanted = len(set(ids))
-    booked = _booked_services(v, detalle, ids)
+    booked = _booked_services(v, detalle, ids, tasks)
     grain = ["id_cita", "id_cliente"] if same_visit else ["id_cliente"]
     covered = (
         booked.groupBy(*grain).agg(F.count_distinct("id_serv").alias("n"))
@@ -332,8 +334,10 @@ def customers_with_all_services_of(
 
 def customers_with_all_services(spark: SparkSession, root: str, sex: str = "M", ids: Sequence[int] = (1, 3)) -> DataFrame:
     """Customers of one sex who received every listed service, over any of their visits."""
+    detalle = read_table(spark, root, "cita_detalle")
+    tasks = tasks_for(read_table(spark, root, "cita"), detalle)
     return customers_with_all_services_of(
-        visits(spark, root), read_table(spark, root, "cita_detalle"), read_table(spark, root, "clientes"), sex, ids
+        visits(spark, root, tasks=tasks), detalle, read_table(spark, root, "clientes"), sex, ids, tasks=tasks
     )
 
 
@@ -341,9 +345,10 @@ def customers_with_all_services_same_visit(
     spark: SparkSession, root: str, sex: str = "M", ids: Sequence[int] = (1, 3)
 ) -> DataFrame:
     """Customers of one sex who received every listed service within one visit."""
+    detalle = read_table(spark, root, "cita_detalle")
+    tasks = tasks_for(read_table(spark, root, "cita"), detalle)
     return customers_with_all_services_of(
-        visits(spark, root), read_table(spark, root, "cita_detalle"), read_table(spark, root, "clientes"), sex, ids,
-        same_visit=True,
+        visits(spark, root, tasks=tasks), detalle, read_table(spark, root, "clientes"), sex, ids, same_visit=True, tasks=tasks
     )
 
 

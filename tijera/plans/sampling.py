@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tijera.operators.heavy_hitters import misra_gries
-from tijera.operators.joins import small
+from tijera.operators.joins import BROADCAST_LIMIT, estimated_bytes, small
 from tijera.plans.visits import APPOINTMENT_COLUMNS, distinct_appointments, month_of, visits, year_of
 from tijera.sources.tables import read_table
 
@@ -72,11 +72,14 @@ def stratified_appointment_sample(spark: SparkSession, root: str, fraction: floa
     sample size is reached; rows below it are taken whole and only that bucket is ranked.
     """
     a = distinct_appointments(read_table(spark, root, "cita").select(*APPOINTMENT_COLUMNS))
+    # What is known of each salon has as many rows as there are salons, so their table tells whether it is small.
+    salons = estimated_bytes(read_table(spark, root, "sede_pelu"))
+    near = F.broadcast if salons is not None and salons <= BROADCAST_LIMIT else small
     sizes = a.groupBy("id_sede").agg(F.count(F.lit(1)).alias("_n"))
     bits = F.least(F.lit(30), F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / ROWS_PER_BUCKET)))).cast("int")
     sizes = sizes.withColumn("_bits", bits)
     h = F.pmod(F.xxhash64(F.lit(int(seed)).cast("bigint"), F.col("id_cita")), F.lit(1 << _HASH_BITS))
-    a = a.join(small(sizes), "id_sede").withColumn("_h", h)
+    a = a.join(near(sizes), "id_sede").withColumn("_h", h)
     a = a.withColumn("_b", F.expr(f"shiftright(_h, {_HASH_BITS} - _bits)"))
     hist = a.groupBy("id_sede", "_b", "_n").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("id_sede").orderBy("_b")
@@ -86,7 +89,7 @@ def stratified_appointment_sample(spark: SparkSession, root: str, fraction: floa
     boundary = hist.where((F.col("_upto") - F.col("_c") < F.col("_k")) & (F.col("_upto") >= F.col("_k"))).select(
         "id_sede", F.col("_b").alias("_bb"), (F.col("_k") - (F.col("_upto") - F.col("_c"))).alias("_need")
     )
-    placed = a.join(small(boundary), "id_sede")
+    placed = a.join(near(boundary), "id_sede")
     whole = placed.where(F.col("_b") < F.col("_bb"))
     edge = placed.where(F.col("_b") == F.col("_bb"))
     ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy("id_sede").orderBy("_h", "id_cita")))
