@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tijera.operators.joins import estimated_bytes
 
@@ -40,13 +41,39 @@ def stored_bytes(docs: DataFrame) -> int:
     return size
 
 
+def squeezed(data: bytes) -> bytes:
+    """Bytes compressed with zstd, after their length: tighter than what shuffles do by themselves."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers as bytes, all first bytes before all second ones and so on: small ones then compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return squeezed(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return np.frombuffer(expanded(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def squeezed_texts(docs: DataFrame) -> DataFrame:
+    """The rows with their `text` compressed, for jobs that shuffle texts and read them several times."""
+    schema = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == "text" else f for f in docs.schema])
+
+    def squeeze(batches):
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = [None if x is None else squeezed(x) for x in batch.column(at).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(texts, pa.binary()), *batch.columns[at + 1 :]], batch.schema.names)
+
+    return docs.mapInArrow(squeeze, schema)
+
+
+def expanded_texts(texts: pa.ChunkedArray) -> pa.Array:
+    return pa.array([None if x is None else expanded(x) for x in texts.to_pylist()], pa.large_binary()).view(pa.large_string())
 
 
 def in_parts(docs: DataFrame) -> DataFrame:
