@@ -135,3 +135,11 @@ def test_export_matches_sql(spark, data_dir, compare, tmp_root, table):
 def test_parse_matches_sql(spark, data_dir, compare, tmp_root, scale):
     root = f"{data_dir}/{scale}"
     assert compare(d.ingest_dump_into(spark, root, tmp_root), root, d.INSERT_DUMP_INGEST_SQL)
+
+
+def test_export_writes_compressed_lines(spark, sf001, tmp_root):
+    path = os.path.join(tmp_root, "cita.sql")
+    lines = d.write_dump(read_table(spark, sf001, "cita"), "cita", path)
+    text = sum(len(r.texto) + 1 for r in lines.collect())
+    written = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-"))
+    assert lines.count() == read_table(spark, sf001, "cita").count() and 0 < written < text / 4

@@ -185,8 +185,11 @@ def insert_lines(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_dump(df: DataFrame, table: str, path: str) -> DataFrame:
-    """Write a table's INSERT lines as a text dataset and return the lines read back."""
-    insert_lines(df, table).select("texto").write.text(path)
+    """Write a table's INSERT lines as a text dataset and return the lines read back.
+
+    The lines repeat names and keywords, so the files are compressed with gzip, which readers of text files undo.
+    """
+    insert_lines(df, table).select("texto").write.text(path, compression="gzip")
     return df.sparkSession.read.text(path).select(F.lit(table).alias("tabla"), F.col("value").alias("texto"))
 
 
