@@ -69,3 +69,10 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
 def test_least_overlap():
     assert sd.least_overlap(10) == 8 and sd.least_overlap(1) == 1
     assert 15 < sd.least_overlap(sd.SKETCH) < 0.8 * sd.SKETCH
+
+
+def test_texts_in_no_group_are_not_moved(spark, rows, monkeypatch):
+    moved, compare = [], sd._compare
+    monkeypatch.setattr(sd, "_compare", lambda faced, *a: moved.append(faced._jdf.queryExecution().executedPlan().toString()) or compare(faced, *a))
+    sd.deduplicate(spark.createDataFrame(rows[:60], "doc_id long, text string"))
+    assert moved and not any("Exchange hashpartitioning" in plan for plan in moved)

@@ -30,8 +30,6 @@ BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 1_000_000
 # Shingles that are compared at once.
 COLUMNS = 2048
-# Rows that may be broadcast to pick texts for comparison, at some 60 bytes each.
-MOST_BROADCAST_ROWS = 500_000
 
 SIGNATURE = "copy binary, size long, prefixes array<long>"
 
@@ -152,8 +150,7 @@ def _links(groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         F.transform(others("above"), lambda o: pair(own, block, up, o, F.lit(False))),
         F.transform(others("below"), lambda o: pair(down, o, own, block, F.lit(True))),
     )
-    picked = F.broadcast(placed) if placed.count() <= MOST_BROADCAST_ROWS else placed
-    faced = texts.join(picked, "id").select("id", "text", "label", F.explode(pairs).alias("pair")).select("id", "text", "label", "pair.*")
+    faced = tx.pick(texts, placed).select("id", "text", "label", F.explode(pairs).alias("pair")).select("id", "text", "label", "pair.*")
     faced = faced.withColumn("within", (F.col("low") == F.col("high")) & (F.col("a") == F.col("b")))
     return faced.groupBy("label", "low", "a", "high", "b").applyInArrow(linker(least), "id long, other long, links long").checkpoint()
 
@@ -171,13 +168,13 @@ def find_near_duplicates(
     """
     spark = docs.sparkSession
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("class_id", "n_links", "first_of_class")]
+    row, back, beside = tx.bundle(docs, keep, text, "text")
     rows = docs.select(
-        F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(keep)], F.lit(0).alias("_")).alias("row"),
-        docs[key].alias("key"), F.monotonically_increasing_id().alias("id"), docs[text].cast("string").alias("text"),
+        row.alias("row"), docs[key].alias("key"), F.monotonically_increasing_id().alias("id"), docs[text].cast("string").alias("text"),
     )
     signed = tx.annotate(rows, signer(trees, prefix_length(least, trees, longest, recall)), SIGNATURE)
     folder = scratch_root(spark, "near-duplicates")
-    signed.write.parquet(folder)
+    signed.write.option("compression", "zstd").parquet(folder)
     rows = spark.read.schema(signed.schema).parquet(folder)
     texts = rows.select("id", "text")
 
@@ -193,10 +190,10 @@ def find_near_duplicates(
     first = copies.select(F.col("id").alias("label"), F.col("key").alias("class_id"))
     known = known.where("id <> label or links is not null or copies > 1").join(first, "label")
     known = known.select("copy", "label", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = rows.select("row", "key", "id", "copy").join(known, "copy", "left")
+    found = rows.select("row", "key", "id", "copy", *["text"] * beside).join(known, "copy", "left")
     lone = F.col("label").isNull()
     return found.select(
-        *[F.col(f"row.c{i}").alias(c) for i, c in enumerate(keep)], F.when(lone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
+        *back, F.when(lone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), (lone | (F.col("id") == F.col("label"))).alias("first_of_class"),
     )
 

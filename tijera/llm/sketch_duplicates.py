@@ -135,6 +135,11 @@ def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.
     return np.array(reached, np.int64), np.array(source, np.int64)
 
 
+def _dealt(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(id, text, label, block): each of the `chosen` texts once for every block it is compared in."""
+    return tx.pick(texts, chosen).select("id", "text", "label", F.explode("blocks").alias("block"))
+
+
 def _compare(faced: DataFrame, shingle: int, sketch: int, percent: int) -> DataFrame:
     """(id, label) for the texts of each block that similar ones connect to another text, `label`."""
 
@@ -160,7 +165,7 @@ def _components(texts: DataFrame, groups: DataFrame, shingle: int, sketch: int,
     # Every block of a large group meets the same seeds, which connect the near copies of all blocks.
     everywhere = F.array_contains("seeds", F.col("id")) & (F.col("parts") > 1)
     own = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(block))
-    links = _compare(texts.join(placed.select("id", "label", F.explode(own).alias("block")), "id"), shingle, sketch, percent)
+    links = _compare(_dealt(texts, placed.select("id", "label", own.alias("blocks")).checkpoint()), shingle, sketch, percent)
     large = placed.where("parts > 1").select("id", "label", "bytes")
     if large.isEmpty():
         return links
@@ -179,7 +184,7 @@ def _components(texts: DataFrame, groups: DataFrame, shingle: int, sketch: int,
     cells = F.transform(F.sequence(F.lit(0), F.col("lines") - 1), lambda i: cell(i, column))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda j: cell(line, j))
     cells = F.when(F.col("apart"), F.array_distinct(F.concat(cells, across))).otherwise(cells)
-    faced = texts.join(large.select("id", "label", F.explode(cells).alias("block")), "id")
+    faced = _dealt(texts, large.select("id", "label", cells.alias("blocks")).checkpoint())
     links = links.unionByName(_compare(faced, shingle, sketch, percent))
     return connected_components(links, "id", "label").withColumnRenamed("node", "id")
 
@@ -214,13 +219,13 @@ def deduplicate(
     spark = docs.sparkSession
     added = ("n_shingles", "component_id", "kept")
     keep = [c for c in (docs.columns if keep is None else keep) if c not in added]
+    row, back, beside = tx.bundle(docs, keep, text, "text")
     rows = docs.select(
-        F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(keep)], F.lit(0).alias("_")).alias("row"),
-        docs[key].alias("key"), F.monotonically_increasing_id().alias("id"), docs[text].cast("string").alias("text"),
+        row.alias("row"), docs[key].alias("key"), F.monotonically_increasing_id().alias("id"), docs[text].cast("string").alias("text"),
     )
     signed = tx.annotate(rows, sketcher(shingle, sketch), "copy binary, size long, sketch array<long>")
     folder = scratch_root(spark, "sketches")
-    signed.write.parquet(folder)
+    signed.write.option("compression", "zstd").parquet(folder)
     rows = spark.read.schema(signed.schema).parquet(folder)
 
     copies = rows.where("copy is not null").groupBy("copy").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.count("*").alias("n")).checkpoint()
@@ -235,10 +240,10 @@ def deduplicate(
     known = attach_facts(classed.select("copy", "key", "label", F.col("n").alias("copies")), least, "label", how="left").where("n > 1 or copies > 1")
     component = F.when(F.col("n") > 1, F.col("component_id")).otherwise(F.col("key"))
     known = known.select("copy", component.alias("component_id"), F.col("copies").alias("n"), F.lit(True).alias("grouped")).checkpoint()
-    found = attach_facts(rows.select("row", "key", "copy", "size"), known, "copy", how="left")
+    found = attach_facts(rows.select("row", "key", "copy", "size", *["text"] * beside), known, "copy", how="left")
     component = F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("key"))
     return found.select(
-        *[F.col(f"row.c{i}").alias(c) for i, c in enumerate(keep)], F.col("size").alias("n_shingles"),
+        *back, F.col("size").alias("n_shingles"),
         component.alias("component_id"), component.eqNullSafe(F.col("key")).alias("kept"),
     )
 

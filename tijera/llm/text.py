@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 # Text bytes worked on at once inside a task; longer texts are taken one by one.
 BLOCK_BYTES = 4 << 20
+# Rows that may be broadcast to pick texts, at some 60 bytes each.
+MOST_BROADCAST_ROWS = 500_000
 
 _BYTES = np.arange(256)
 # Words as runs of anything but ASCII white space.
@@ -191,21 +193,31 @@ def annotate(
     """
     keep = docs.columns if keep is None else keep
     added = T.StructType.fromDDL(schema)
-    held = [c for c in keep if c not in added.names]
-    source = docs.select(F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(held)], F.lit(0).alias("_")).alias("row"), docs[text].cast("string").alias("text"))
-    out = T.StructType([source.schema["row"], *added])
+    row, back, beside = bundle(docs, [c for c in keep if c not in added.names], text, "_text")
+    source = docs.select(row.alias("row"), docs[text].cast("string").alias("_text"))
+    passed = ["row", "_text"] if beside else ["row"]
+    out = T.StructType([*[source.schema[name] for name in passed], *added])
 
     def run(batches):
         for batch in batches:
-            column = batch.column(1)
-            for begin, end in blocks(column):
-                new = work(column.slice(begin, end - begin))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, end - begin), *[new[name] for name in added.names]], ["row", *added.names]
-                )
+            for begin, end in blocks(batch.column(1)):
+                held = batch.slice(begin, end - begin)
+                new = work(held.column(1))
+                yield pa.RecordBatch.from_arrays([*held.columns[: len(passed)], *[new[name] for name in added.names]], [*passed, *added.names])
 
-    made = source.mapInArrow(run, out)
-    return made.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(held)], *added.names)
+    return source.mapInArrow(run, out).select(*back, *added.names)
+
+
+def bundle(docs: DataFrame, keep: list[str], text: str, name: str) -> tuple[Column, list[Column], bool]:
+    """One column `row` that holds the `keep` columns of `docs`, and the columns that bring them back.
+
+    A string column `text` is left out, as jobs on texts have it beside the others under the `name` given: it would
+    be moved and stored twice. The last value says whether it is wanted from there.
+    """
+    beside = text in keep and docs.schema[text].dataType == T.StringType()
+    row = F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(keep) if not (beside and c == text)], F.lit(0).alias("_"))
+    back = [F.col(name if beside and c == text else f"row.c{i}").alias(c) for i, c in enumerate(keep)]
+    return row, back, beside
 
 
 def set_aside(docs: DataFrame, needed: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -220,6 +232,11 @@ def set_aside(docs: DataFrame, needed: list[str], work: Callable[[DataFrame], Da
     return found.select(*[F.col(f"_aside.c{others.index(c)}").alias(c) if c in others else F.col(c) for c in docs.columns])
 
 
+def pick(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Join `texts` by `id` with the stored rows of those `chosen`. While these are few enough to be broadcast, no text is moved."""
+    return texts.join(F.broadcast(chosen) if chosen.count() <= MOST_BROADCAST_ROWS else chosen, "id")
+
+
 def list_of(values, counts: np.ndarray) -> pa.Array:
     """A list column from flat values and the number of them in each row."""
     at = np.zeros(len(counts) + 1, np.int32)
