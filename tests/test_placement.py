@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tijera.operators import placement
+from tijera.operators import joins, placement
 from tijera.plans import analytics, quality, reports, sampling
 
 JOBS = {
@@ -28,3 +28,14 @@ def test_tasks_follow_the_size_of_the_table(spark, sf001, monkeypatch, key, job)
     many = tasks()
     monkeypatch.setattr(placement, "TASK_BYTES", 2000)
     assert many > 8 and abs(many - 2 * tasks()) <= 2
+
+
+def test_copies_and_facts_meet_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT", -1)
+    rows = [(i, 1 if i % 2 else i, f"v{i}") for i in range(400)]
+    df = spark.createDataFrame(rows + rows[::3], "id long, who long, v string").repartition(8)
+    people = spark.createDataFrame([(i, f"p{i}") for i in range(300)], "who long, name string")
+    found = placement.distinct_with_facts(df, "id", people, "who", "name")
+    assert sorted(map(tuple, found.collect())) == [(i, who, v, f"p{who}") for i, who, v in rows if who < 300]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # the rows, and the people

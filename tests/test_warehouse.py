@@ -186,3 +186,14 @@ def test_sync_corrects_an_outdated_warehouse(spark, sf001, tmp_root):
     for t in w.TARGET_ORDER:
         assert rows_of(read_table(spark, new, t)) == rows_of(read_table(spark, loaded, t))
     assert {tuple(r)[1:] for r in w.sync_warehouse(spark, sf001, new, again).collect()} == {(0, 0, 0, n) for n in sizes.values()}
+
+
+def test_changes_of_rows_move_hashes_only(spark):
+    schema = "k long, a string, b string"
+    new = spark.createDataFrame([(1, None, "x"), (2, "x", None), (3, "y", "y"), (4, "z", "z")], schema)
+    old = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "n", "n"), (3, "y", "y"), (3, "z", "z"), (5, "a", "a")], schema)
+    changes = w.row_changes(old, new, "k")
+    found = sorted(tuple(r) for r in changes.collect())
+    assert found == [(1, w.CORRECTED, 1), (2, w.RIGHT, 1), (3, w.REMOVED, 2), (3, w.RIGHT, 1), (4, w.ADDED, 1), (5, w.REMOVED, 1)]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
