@@ -39,7 +39,7 @@ def export_reports_to(spark: SparkSession, root: str, out_root: str, fmt: str =
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unknown format {fmt!r}")
     shared = f"{scratch_root(spark, 'visits')}/visitas.parquet"
-    visits(spark, root).withColumn("anio", F.year("fecha_cita")).write.partitionBy("anio").parquet(shared)
+    visits(spark, root).withColumn("anio", F.year("fecha_cita")).write.option("compression", "zstd").partitionBy("anio").parquet(shared)
     v = spark.read.parquet(shared)
     counts = []
     for name in STANDING_REPORTS:
