@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tijera.operators import joins, placement
+from tijera.operators import components, joins, placement
 from tijera.plans import analytics, quality, reports, sampling
 
 JOBS = {
@@ -39,3 +39,17 @@ def test_copies_and_facts_meet_in_one_shuffle(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(i, who, v, f"p{who}") for i, who, v in rows if who < 300]
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # the rows, and the people
+
+
+def test_identity_keys_are_placed_once(spark, sf001, monkeypatch):
+    plans = []
+
+    def kept_plan(links, a="a", b="b"):
+        plans.append(links._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return links.select(a, links[b].alias("label"))
+
+    monkeypatch.setattr(placement, "TASK_BYTES", 1000)
+    monkeypatch.setattr(components, "connected_components", kept_plan)
+    quality.customer_identity_clusters(spark, sf001)
+    sides = re.findall(r"Exchange hashpartitioning\(gkey#\d+, (\d+)\), (\w+)", plans[0])
+    assert len(sides) == 2 and len(set(sides)) == 1 and int(sides[0][0]) > 8 and sides[0][1] == "REPARTITION_BY_NUM"

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tijera.operators.placement import placed
 from tijera.sources.tables import checkpoint_base
 
-
 def _digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -37,14 +37,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return stars.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
 
 
-def min_label_components(memberships: DataFrame, node: str = "node", key: str = "gkey") -> DataFrame:
-    """(node, label) for records that are linked when they share a key; label is the component's smallest node.
+def min_label_components(memberships: DataFrame, node: str = "node", key: str = "gkey", tasks: int | None = None) -> DataFrame:
+    """(node, label) for records that share a key with another one; label is the component's smallest node.
 
-    Each record is linked to the smallest one of its key, so no pairs within a key are made. Only nodes with at
-    least one membership appear; callers add singletons.
+    Each record is linked to the smallest one of its key, so no pairs within a key are made. Memberships are placed
+    by key once, in `tasks` tasks, where both the smallest record is found and the links are made.
     """
-    m = memberships.select(F.col(node).alias("node"), F.col(key).alias("gkey"))
-    first = m.groupBy("gkey").agg(F.min("node").alias("first"))
-    labels = connected_components(m.join(first, "gkey").select(F.col("node").alias("a"), F.col("first").alias("b")))
-    nodes = m.select("node").distinct().join(labels, "node", "left")
-    return nodes.select(F.col("node").alias(node), F.coalesce("label", "node").alias("label"))
+    m = placed(memberships.select(F.col(node).alias("node"), F.col(key).alias("gkey")), "gkey", tasks=tasks)
+    first = m.groupBy("gkey").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    links = m.join(first.select("gkey", "first"), "gkey").where("node > first")
+    return connected_components(links, "node", "first").withColumnRenamed("node", node)

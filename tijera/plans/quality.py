@@ -329,10 +329,7 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
         )).alias("gkey"),
     )
     memberships = by_rut.unionByName(named.select("node", F.concat(F.lit("p:"), F.col("gkey")).alias("gkey")))
-    # Keys held by a single record link nothing; dropping them keeps the rounds small.
-    linking = memberships.groupBy("gkey").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("gkey")
-    memberships = memberships.join(linking, "gkey", "left_semi")
-    labels = min_label_components(memberships, "node", "gkey")
+    labels = min_label_components(memberships, "node", "gkey", tasks_for(c))
     assigned = c.select("id_cliente").join(labels.withColumnRenamed("node", "id_cliente"), "id_cliente", "left")
     assigned = assigned.select("id_cliente", F.coalesce("label", "id_cliente").alias("grupo"))
     sizes = assigned.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamano"))
