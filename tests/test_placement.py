@@ -53,3 +53,18 @@ def test_identity_keys_are_placed_once(spark, sf001, monkeypatch):
     quality.customer_identity_clusters(spark, sf001)
     sides = re.findall(r"Exchange hashpartitioning\(gkey#\d+, (\d+)\), (\w+)", plans[0])
     assert len(sides) == 2 and len(set(sides)) == 1 and int(sides[0][0]) > 8 and sides[0][1] == "REPARTITION_BY_NUM"
+
+
+def test_few_links_are_stored_in_few_parts(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (41, 30)], "a long, b long")
+        found = components.connected_components(links)
+        assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+        assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(21)] + [(30, 30), (40, 30), (41, 30)]
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)

@@ -3,7 +3,8 @@
 Links shrink to stars in turns. In one turn every record hands its larger neighbours over to the smallest record
 it knows, in the other its smaller ones. Distances to the smallest record of a component halve or so each time, so
 even long chains need few rounds. Each round is an aggregation that finds the smallest neighbour, a join that uses
-it, and a checkpoint that cuts the lineage; no record's neighbours are ever gathered in one place.
+it, and a checkpoint that cuts the lineage; no record's neighbours are ever gathered in one place. Links are stored in
+as many parts as their number asks for, since few links in many parts cost little but the starting of tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from tijera.operators.placement import placed
 from tijera.sources.tables import checkpoint_base
 
+# Stored links, of two numbers each, that one task reads.
+TASK_LINKS = 500_000
+
+
 def _digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -23,17 +28,21 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     checkpoint_base(links.sparkSession)
     pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     stars = pairs.where("a > b").distinct().checkpoint()
+    cores = links.sparkSession.sparkContext.defaultParallelism
     before, after = None, _digest(stars)
     while before != after:
+        # A round does not add links, so this number suits what it leaves as well.
+        parts = max(cores, -(-after[0] // TASK_LINKS))
+        stars = stars.coalesce(parts)
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
         small = small.select("a", F.col("m").alias("b")).unionByName(small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        stars = small.distinct().checkpoint()
+        stars = small.distinct().coalesce(parts).checkpoint()
         before, after = after, _digest(stars)
-    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct().coalesce(parts)
     return stars.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
 
 
