@@ -1,8 +1,10 @@
 """Components of near copies against brute force, on made-up texts."""
 
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tijera.llm import sketch_duplicates as sd
@@ -76,3 +78,17 @@ def test_texts_in_no_group_are_not_moved(spark, rows, monkeypatch):
     monkeypatch.setattr(sd, "_compare", lambda faced, *a: moved.append(faced._jdf.queryExecution().executedPlan().toString()) or compare(faced, *a))
     sd.deduplicate(spark.createDataFrame(rows[:60], "doc_id long, text string"))
     assert moved and not any("Exchange hashpartitioning" in plan for plan in moved)
+
+
+def test_many_copies_just_below_the_limit_are_compared_quickly():
+    draw = np.random.default_rng(3)
+    base, texts = [f"w{x}" for x in draw.integers(0, 500, 150)], []
+    for k in range(2000):  # each alone is similar to the base, but hardly any two of them to each other
+        words = list(base)
+        for at in draw.choice(150, 5, replace=False):
+            words[at] = f"changed{k}"
+        texts.append(" ".join(words))
+    began = time.process_time()
+    reached, source = sd.flood(pa.array(texts), sd.SHINGLE, sd.SKETCH, sd.PERCENT)
+    assert time.process_time() - began < 15
+    assert len(reached) < 1000 and (source < reached).all()

@@ -88,11 +88,16 @@ def sketcher(shingle: int, sketch: int):
 def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Texts that similar ones connect to an earlier text, and for each the first text of its component."""
     shingles, first, _ = shingle_sets(texts, shingle)
+    distinct, codes = np.unique(shingles, return_inverse=True)
+    codes = codes.astype(np.int32)  # in the order of the hashes
     sizes = np.diff(first)
     kept = np.minimum(sizes, sketch)
     begin = np.cumsum(kept) - kept
     owner = np.repeat(np.arange(len(texts)), kept)
-    values = shingles[np.arange(kept.sum()) + np.repeat(first[:-1] - begin, kept)]
+    nth = np.arange(kept.sum()) - np.repeat(begin, kept)
+    values = codes[np.repeat(first[:-1], kept) + nth]
+    sketches = np.full((len(texts), sketch), len(distinct), np.int32)
+    sketches[owner, nth] = values
     order = np.argsort(values, kind="stable")
     listed, holders = values[order], owner[order]  # the inverted lists, one after another
     left, right = np.searchsorted(listed, values), np.searchsorted(listed, values, "right")
@@ -100,15 +105,29 @@ def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.
     unseen = sizes > 0
     open_texts = int(unseen.sum())
     reached, source = [], []
-
-    def similar(a: int, b: int) -> bool:
-        one, two = values[begin[a] : begin[a] + kept[a]], values[begin[b] : begin[b] + kept[b]]
-        union = np.union1d(one, two)[:sketch]
-        common = np.isin(union, np.intersect1d(one, two, assume_unique=True), assume_unique=True).sum()
-        if common < min(need[a], need[b]):
-            return False
-        shared = len(np.intersect1d(shingles[first[a] : first[a + 1]], shingles[first[b] : first[b + 1]], assume_unique=True))
-        return 100 * shared >= percent * int(sizes[a] + sizes[b] - shared)
+    place = np.zeros(len(distinct) + 1, np.int16)  # where the hashes of one text stand in its sketch, from 1
+    held = np.zeros(len(distinct), bool)  # the hashes of one text
+
+    def similar(a: int, others: np.ndarray) -> np.ndarray:
+        """Those of the `others` that are similar to text `a`, all of them compared at once."""
+        others = others[100 * np.minimum(sizes[others], sizes[a]) >= percent * np.maximum(sizes[others], sizes[a])]
+        own = sketches[a, : kept[a]]
+        place[own] = np.arange(1, kept[a] + 1)
+        at = place[sketches[others]]
+        place[own] = 0
+        # A common hash counts if it is among the first of both sketches together.
+        common = at > 0
+        rank = at + np.arange(1, sketch + 1, dtype=np.int16) - np.cumsum(common, axis=1, dtype=np.int16)
+        others = others[np.count_nonzero(common & (rank <= sketch), axis=1) >= np.minimum(need[others], need[a])]
+        if not len(others):
+            return others
+        ends = np.cumsum(sizes[others])
+        own = codes[first[a] : first[a + 1]]
+        held[own] = True
+        theirs = codes[np.arange(ends[-1]) + np.repeat(first[others] - ends + sizes[others], sizes[others])]
+        shared = np.add.reduceat(held[theirs], ends - sizes[others], dtype=np.int64)
+        held[own] = False
+        return others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]
 
     for start in range(len(texts)):
         if not unseen[start]:
@@ -126,12 +145,11 @@ def flood(texts: pa.Array, shingle: int, sketch: int, percent: int) -> tuple[np.
             own = range(begin[a], begin[a] + kept[a])
             met = np.concatenate([holders[left[i] : right[i]] for i in own])
             overlap = np.bincount(met, minlength=len(texts))
-            for b in np.flatnonzero(unseen & (overlap >= np.minimum(need, need[a]))).tolist():
-                if similar(a, b):
-                    unseen[b] = False
-                    queue.append(b)
-                    reached.append(b)
-                    source.append(start)
+            near = similar(a, np.flatnonzero(unseen & (overlap >= np.minimum(need, need[a])))).tolist()
+            unseen[near] = False
+            queue += near
+            reached += near
+            source += [start] * len(near)
     return np.array(reached, np.int64), np.array(source, np.int64)
 
 

@@ -23,6 +23,12 @@ def _digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+def _rows(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """(a, b) for each of the `pairs` of columns in every row."""
+    ends = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])
+    return df.select(F.explode(ends).alias("ends")).select("ends.*")
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, label) for every linked node, where label is the smallest node of its component."""
     checkpoint_base(links.sparkSession)
@@ -34,12 +40,12 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         # A round does not add links, so this number suits what it leaves as well.
         parts = max(cores, -(-after[0] // TASK_LINKS))
         stars = stars.coalesce(parts)
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # One row becomes two by an explode, since a union would evaluate all that is before it twice.
+        both = _rows(stars, ("a", "b"), ("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        small = small.select("a", F.col("m").alias("b")).unionByName(small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        small = _rows(large.join(least, "a"), ("a", "m"), ("b", "m")).where("a > b")
         stars = small.distinct().coalesce(parts).checkpoint()
         before, after = after, _digest(stars)
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct().coalesce(parts)
