@@ -68,3 +68,16 @@ def test_few_links_are_stored_in_few_parts(spark):
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
+
+
+# Jobs that go on with nearly every row after repeated ones are removed.
+LATER_STEPS = [analytics.employee_weekly_hours]
+
+
+@pytest.mark.parametrize("job", LATER_STEPS, ids=lambda x: x.__name__)
+def test_later_steps_follow_the_size_of_the_table_too(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(placement, "TASK_BYTES", 1000)
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    before_output = plan[: plan.rindex("Exchange hashpartitioning(id_cita")] if "Exchange hashpartitioning(id_cita" in plan else plan
+    assert "REPARTITION_BY_NUM" in before_output
+    assert not re.findall(r"Exchange hashpartitioning\(.*ENSURE_REQUIREMENTS", before_output)
