@@ -71,7 +71,7 @@ def test_few_links_are_stored_in_few_parts(spark):
 
 
 # Jobs that go on with nearly every row after repeated ones are removed.
-LATER_STEPS = [analytics.employee_weekly_hours, analytics.salon_concurrency_peak]
+LATER_STEPS = [analytics.employee_weekly_hours, analytics.salon_concurrency_peak, analytics.customer_revisit_interval]
 
 
 @pytest.mark.parametrize("job", LATER_STEPS, ids=lambda x: x.__name__)
