@@ -81,3 +81,10 @@ def test_later_steps_follow_the_size_of_the_table_too(spark, sf001, monkeypatch,
     before_output = plan[: plan.rindex("Exchange hashpartitioning(id_cita")] if "Exchange hashpartitioning(id_cita" in plan else plan
     assert "REPARTITION_BY_NUM" in before_output
     assert not re.findall(r"Exchange hashpartitioning\(.*ENSURE_REQUIREMENTS", before_output)
+
+
+def test_months_of_customers_follow_the_size_of_the_table(spark, sf001, monkeypatch):
+    monkeypatch.setattr(placement, "TASK_BYTES", 1000)
+    plan = analytics.monthly_cohort_retention(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(id_cliente#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.findall(r"Exchange hashpartitioning\(id_cliente.*ENSURE_REQUIREMENTS", plan)
